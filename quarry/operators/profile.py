@@ -150,9 +150,17 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     return (snapshots
             .withColumn("profile", F.from_json("profile_json", LITE_PROFILE_DOC))
             .withColumn("orders", F.from_json("orders_json", ORDER_MAP_DOC))
+            .withColumn("profile", F.when(_is_json_object("profile_json"), F.col("profile")))
+            .withColumn("orders", F.when(_is_json_object("orders_json"), F.col("orders")))
             .withColumn("parsed", F.col("profile").isNotNull() & F.col("orders").isNotNull()))
 
 
+def _is_json_object(col: str) -> Column:
+    # from_json turns a malformed document into a struct of nulls; the key list
+    # of the outermost object is null unless the whole text is a JSON object.
+    return F.json_object_keys(col).isNotNull()
+
+
 def snapshot_orders(snapshots: DataFrame, require_profile: bool = True) -> DataFrame:
     """Saved orders of the parseable snapshots, in the common order layout.
 
