@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -81,32 +81,26 @@ def regression_errors(pred: DataFrame, label_col: str = "label",
                     F.sqrt("msle").alias("rmsle")))
 
 
-def average_precision_at_k(predicted: DataFrame, actual: DataFrame, user_col: str,
-                           item_col: str, k: int) -> DataFrame:
-    """AP@k per user of ``actual``, plus a final row with a null user holding the mean.
+def average_precision_at_k(hits: DataFrame, actual_counts: DataFrame, user_col: str,
+                           k: int) -> DataFrame:
+    """AP@k per user and, in a last row with a null user, the mean over users.
 
-    ``predicted``: (user, item, position 1..) ranked lists, or (item, position)
-    for one list shared by all users (joined by broadcast on the item, so the
-    user-by-list product is never formed); ``actual``: distinct (user, item).  AP@k = Σ over hit positions p <= k of hits-so-far / p,
-    divided by min(|actual|, k); 0.0 without a hit.  Hits are found by an
-    equi-join on (user, item); the running hit count is a window over the
-    user's hits, at most k rows.
+    ``hits``: (user, rank) for every predicted position rank <= k whose item
+    is in the user's actual set.  ``actual_counts``: (user, n_actual) for
+    every user to be scored.  AP@k = Σ over hit positions p of (hits up to p)
+    / p, divided by min(n_actual, k); 1.0 when the actual set is empty and 0.0
+    without a hit.  Hits per user are at most k, so collecting them is bounded.
     """
-    top = predicted.where(F.col("position") <= k)
-    if user_col in predicted.columns:
-        hits = top.join(actual.select(user_col, item_col), [user_col, item_col], "left_semi")
-    else:
-        hits = actual.select(user_col, item_col).join(
-            F.broadcast(top.select(item_col, "position")), item_col)
-    w = Window.partitionBy(user_col).orderBy("position")
-    per_hit = hits.withColumn("hits", F.row_number().over(w))
-    score = per_hit.groupBy(user_col).agg(F.sum(F.col("hits") / F.col("position")).alias("s"))
-    sizes = actual.groupBy(user_col).agg(F.count(F.lit(1)).alias("n_actual"))
-    apk = (sizes.join(score, user_col, "left")
-           .select(F.col(user_col),
-                   F.when(F.col("n_actual") == 0, F.lit(1.0))
-                   .otherwise(F.coalesce("s", F.lit(0.0)) / F.least("n_actual", F.lit(k)))
-                   .alias("apk")))
-    mean = apk.agg(F.avg("apk").alias("apk")).select(
-        F.lit(None).cast(apk.schema[user_col].dataType).alias(user_col), "apk")
-    return apk.unionByName(mean)
+    per_user_hits = (hits.where(F.col("rank") <= k).groupBy(user_col)
+                     .agg(F.array_sort(F.collect_list(F.col("rank").cast("double")))
+                          .alias("ranks")))
+    precisions = F.aggregate(F.transform("ranks", lambda p, i: (i + 1) / p),
+                             F.lit(0.0), lambda acc, x: acc + x)
+    apk = (F.when(F.col("n_actual") == 0, F.lit(1.0))
+           .when(F.col("ranks").isNull(), F.lit(0.0))
+           .otherwise(precisions / F.least(F.col("n_actual"), F.lit(k)).cast("double")))
+    per_user = (actual_counts.join(per_user_hits, user_col, "left")
+                .select(user_col, apk.alias("apk")))
+    mean = per_user.agg(F.avg("apk").alias("apk")).select(
+        F.lit(None).cast(per_user.schema[user_col].dataType).alias(user_col), "apk")
+    return per_user.unionByName(mean)
