@@ -11,8 +11,11 @@ Recommendations score an unseen item j for user u as Σ sim(i, j) · pref(u, i)
 over the user's items i.  The similarity table has at most k² rows (k = the
 item cap), so it is broadcast to the preference side: the join keyed by item
 needs no shuffle, even when one item holds a large share of all preferences.
-Scores are summed as decimals so that equal scores stay equal whatever the
-order of summation, and the per-user ranking ties on the item key.
+Scores are summed exactly as fixed-point longs (each contribution rounded to
+12 decimals), so that equal scores stay equal whatever the order of
+summation, and the per-user ranking ties on the item key.  Long sums stay
+inside whole-stage codegen; with ANSI mode on, an overflow fails the job
+instead of wrapping.
 """
 
 from __future__ import annotations
@@ -27,7 +30,8 @@ SIMILARITIES = ("cooccurrence", "cosine", "euclidean")
 # Similarity tables up to this many rows are broadcast to the preference side.
 BROADCAST_MAX_ROWS = 4_000_000
 
-_SCORE_DECIMAL = "decimal(38,15)"
+# Fixed-point scale of summed scores (12 decimals).
+_SCORE_SCALE = 10.0 ** 12
 
 
 def item_similarity(prefs: DataFrame, user_col: str, idx_col: str, n_items: int,
@@ -44,9 +48,12 @@ def item_similarity(prefs: DataFrame, user_col: str, idx_col: str, n_items: int,
         raise ValueError(f"{kind} similarity needs a preference value column")
     stats = pair_statistics(prefs, user_col, idx_col, n_items,
                             value_col if weighted else None)
-    diag = stats.where("i = j").select(F.col("i").alias("d"), F.col("n").alias("nd"),
-                                       F.col("sxy").alias("norm"))
     pairs = stats.where("i <> j")
+    # Per-item totals straight from the preferences (one partially aggregated
+    # group-by), so the pair statistics are computed once, not once per side.
+    x = F.col(value_col).cast("double") if weighted else F.lit(1.0)
+    diag = (prefs.groupBy(F.col(idx_col).cast("int").alias("d"))
+            .agg(F.count(F.lit(1)).alias("nd"), F.sum(x * x).alias("norm")))
     if kind == "euclidean":
         dist2 = F.greatest(F.col("sxx") + F.col("syy") - 2 * F.col("sxy"), F.lit(0.0))
         return pairs.select("i", "j", "n", (F.col("n") / (1 + F.sqrt(dist2))).alias("similarity"))
@@ -79,10 +86,10 @@ def recommend(prefs: DataFrame, sims: DataFrame, user_col: str, idx_col: str,
     s = sims.select("i", "j", F.col("similarity").alias("s"))
     if sim_rows_bound is not None and sim_rows_bound <= BROADCAST_MAX_ROWS:
         s = F.broadcast(s)
-    # Each contribution is fixed to 15 decimals, then summed exactly.
-    contrib = p.join(s, "i").select("u", "j", (F.col("s") * F.col("p"))
-                                    .cast(_SCORE_DECIMAL).alias("c"))
-    scores = contrib.groupBy("u", "j").agg(F.sum("c").alias("score"))
+    # Each contribution is fixed to 12 decimals, then summed exactly.
+    contrib = p.join(s, "i").select(
+        "u", "j", F.round(F.col("s") * F.col("p") * F.lit(_SCORE_SCALE)).cast("long").alias("c"))
+    scores = contrib.groupBy("u", "j").agg((F.sum("c") / F.lit(_SCORE_SCALE)).alias("score"))
     owned = p.select("u", F.col("i").alias("j"))
     unseen = scores.join(owned, ["u", "j"], "left_anti")
     return unseen.withColumnRenamed("u", user_col)
