@@ -71,6 +71,11 @@ def bike_hours_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return _typed_hours(split_valid(bike_hours_checked(_hours(spark, base_dir)))[0])
 
 
+def bike_hours_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw hours that fail a consistency check, with the reason of the first failure."""
+    return split_valid(bike_hours_checked(_hours(spark, base_dir)))[1]
+
+
 def bike_hours_ingest_job(spark: SparkSession, base_dir: str, table_path: str,
                           quarantine_path: str) -> DataFrame:
     """Write the typed table and the quarantined rows with reasons (both replaced on rerun)."""
@@ -391,6 +396,23 @@ where regexp_full_match(dteday, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
   and hr between 0 and 23 and weathersit between 1 and 4
   and cnt = casual + registered"""
 
+# Reference SQL (DuckDB): quarantined hours with their reason.
+BIKE_HOURS_QUARANTINE_SQL = """
+with c as (
+  select *, case when regexp_full_match(dteday, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 then try_cast(dteday as date) end as d from bike_hours),
+r as (
+  select * exclude (d),
+         case when d is null then 'bad_day'
+              when month(d) <> mnth or mnth is null then 'month_mismatch'
+              when dayofweek(d) <> weekday or weekday is null then 'weekday_mismatch'
+              when not coalesce(hr between 0 and 23, false) then 'bad_hour'
+              when not coalesce(weathersit between 1 and 4, false) then 'bad_weathersit'
+              when not coalesce(cnt = casual + registered, false) then 'count_mismatch'
+         end as reason
+  from c)
+select * from r where reason is not null"""
+
 # Reference SQL (DuckDB): per-column summary.
 BIKE_COLUMN_SUMMARY_SQL = " union all ".join(
     f"select '{c}' as \"column\", count({c}) as n, avg({c}) as mean, "

@@ -36,6 +36,11 @@ def install_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return installs(spark, base_dir)
 
 
+def install_log_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw install rows that cannot be used, with the reason of the first failed check."""
+    return cleaning.install_log_quarantine(read_table(spark, base_dir, "install_log"))
+
+
 def install_log_ingest_job(spark: SparkSession, base_dir: str, clean_path: str,
                            quarantine_path: str) -> None:
     """Write the clean table partitioned by install_day and the quarantined rows.
@@ -191,6 +196,17 @@ c as (
     and try_strptime(upload_date, '%Y-%m-%d') is not null
     and app is not null and length(trim(app)) > 0)"""
 
+# Reference SQL (DuckDB): quarantined raw rows with their reason.
+INSTALL_LOG_QUARANTINE_SQL = """
+select * from (
+  select upload_date, uid, app, ingest_ts,
+         case when not (regexp_full_match(upload_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                        and try_strptime(upload_date, '%Y-%m-%d') is not null)
+                   or upload_date is null then 'bad_upload_date'
+              when app is null then 'null_app'
+              when length(lower(trim(app))) = 0 then 'blank_app' end as reason
+  from install_log) where reason is not null"""
+
 # Reference SQL (DuckDB): the clean install table.
 INSTALL_LOG_INGEST_SQL = f"with {_CLEAN_CTE} select install_day, uid, app, ingest_ts from c"
 

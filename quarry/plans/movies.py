@@ -10,6 +10,8 @@ by a large share of viewers does not concentrate in one task.
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +92,25 @@ def movie_genre_names(spark: SparkSession, base_dir: str) -> DataFrame:
                                F.array().cast("array<string>")).alias("genre_names")))
 
 
+def viewer_sql_functions(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
+    """Every viewer with a SQL-defined function of the id and a k-means cluster of the id.
+
+    ``doubled_id`` is a SQL function (``CREATE TEMPORARY FUNCTION ... RETURN``),
+    which Catalyst inlines as an expression, so it runs in whole-stage codegen
+    with no Python per row.  The cluster comes from a k-means model (k
+    clusters, 20 iterations) fitted on the ids and applied with ``transform``:
+    a fitted model is used on a column through the model, not through a row UDF.
+    """
+    read_table(spark, base_dir, "viewers").createOrReplaceTempView("viewers_v")
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION doubled_id(id BIGINT) RETURNS BIGINT "
+              "RETURN id * 2")
+    rows = spark.sql("select user_id, doubled_id(user_id) as doubled_id from viewers_v")
+    feats = VectorAssembler(inputCols=["user_id"], outputCol="f").transform(rows)
+    model = KMeans(k=k, maxIter=20, seed=ALS_SEED, featuresCol="f").fit(feats)
+    return model.transform(feats).select("user_id", "doubled_id",
+                                         F.col("prediction").cast("int").alias("cluster"))
+
+
 def rated_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every rating row with film title and viewer attributes (unknown film or viewer dropped)."""
     ratings = read_table(spark, base_dir, "ratings")

@@ -12,6 +12,7 @@ from tests.conftest import data_dir, odd_dir
 
 CASES = [
     ("bike_hours_ingest", Q.BIKE_HOURS_INGEST_SQL),
+    ("bike_hours_quarantine", Q.BIKE_HOURS_QUARANTINE_SQL),
     ("bike_column_summary", Q.BIKE_COLUMN_SUMMARY_SQL),
     ("bike_zscore", Q.BIKE_ZSCORE_SQL),
     ("bike_center_columns", Q.BIKE_CENTER_COLUMNS_SQL),

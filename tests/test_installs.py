@@ -174,3 +174,10 @@ def test_top_k_ties_by_key(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",)], "app string")
     got = [(r.rank, r.app, r.n) for r in top_k_by_rows(df, "app", 2).collect()]
     assert got == [(1, "c", 2), (2, "a", 1)]
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_install_log_quarantine_matches_sql(spark, where):
+    from quarry.plans import installs as P
+    base = odd_dir() if where == "odd" else data_dir(where)
+    assert_same_rows(P.install_log_quarantine(spark, base), base, P.INSTALL_LOG_QUARANTINE_SQL)

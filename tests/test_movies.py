@@ -105,3 +105,22 @@ def test_als_neighbours_and_map(spark):
     apk = Q.als_map_at_k(spark, base).collect()
     assert all(0.0 <= r.apk <= 1.0 for r in apk)
     assert sum(r.user_id is None for r in apk) == 1
+
+
+def test_viewer_sql_functions(spark):
+    base = odd_dir()
+    rows = Q.viewer_sql_functions(spark, base).collect()
+    assert len(rows) == spark.read.parquet(f"{base}/viewers.parquet").count()
+    assert all(r.doubled_id == 2 * r.user_id for r in rows)
+    # k-means on one dimension splits the ids into two intervals.
+    spans = {}
+    for r in rows:
+        lo, hi = spans.get(r.cluster, (r.user_id, r.user_id))
+        spans[r.cluster] = (min(lo, r.user_id), max(hi, r.user_id))
+    (a_lo, a_hi), (b_lo, b_hi) = sorted(spans.values())
+    assert len(spans) == 2 and a_hi < b_lo
+
+
+def test_als_holdout_error(spark):
+    r = Q.als_holdout_error(spark, data_dir("sf0.01")).first()
+    assert 0.0 < r.rmse < 5.0 and 0 < r.scored <= r.test_pairs
