@@ -95,7 +95,7 @@ class WoeModel:
         spark = self.table.sparkSession
         self.table.write.mode("overwrite").parquet(os.path.join(path, "table"))
         meta = json.dumps({"input_col": self.input_col, "output_col": self.output_col})
-        spark.createDataFrame([(meta,)], "value string").coalesce(1).write.mode(
+        spark.createDataFrame([(meta,)], "value string").write.mode(
             "overwrite").text(os.path.join(path, "metadata"))
 
     @staticmethod

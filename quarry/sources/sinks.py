@@ -39,5 +39,5 @@ def write_text_lines(df: DataFrame, line_col: str, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    """Write a small table as a single CSV file folder (the folder is replaced)."""
-    df.coalesce(1).write.mode("overwrite").option("header", header).csv(path)
+    """Write a table as a CSV folder, one file per task (the folder is replaced)."""
+    df.write.mode("overwrite").option("header", header).csv(path)
