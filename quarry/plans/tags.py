@@ -4,7 +4,9 @@ classifiers trained on them; plus checks and bucketing of the tag table itself.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
+from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
+                                       LogisticRegressionModel, NaiveBayes)
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,3 +192,58 @@ select uid, dt, score,
        cast(case when score is null then null when score < 0.5 then 0 when score <= 1 then 1
                  else 2 end as integer) as bucket
 from user_tags"""
+
+
+TREE_IMPURITIES = ("gini", "entropy")
+TREE_DEPTHS = (2, 3)
+TREE_BINS = (16, 32, 64)
+
+
+def day_buckets(spark: SparkSession, base_dir: str, day: str) -> DataFrame:
+    """uid, bucket: three-way bucket (< 0.5, <= 1, > 1) of the user's largest score of the day."""
+    tags = read_table(spark, base_dir, "user_tags")
+    s = F.col("s")
+    return (tags.where((F.col("dt") == day) & F.col("score").isNotNull())
+            .groupBy("uid").agg(F.max("score").alias("s"))
+            .select("uid", F.when(s < 0.5, 0).when(s <= 1, 1).otherwise(2)
+                    .cast("double").alias("label")))
+
+
+def confusion_matrix(pred: DataFrame) -> DataFrame:
+    """(label, prediction, count) cells of a prediction table; rows are labels."""
+    return (pred.groupBy(F.col("label").cast("int").alias("label"),
+                         F.col("prediction").cast("int").alias("prediction"))
+            .agg(F.count(F.lit(1)).alias("count")))
+
+
+def install_tag_tree_sweep(spark: SparkSession, base_dir: str, day: str = FEATURE_DAY,
+                           seed: int = SPLIT_SEED) -> DataFrame:
+    """Decision trees predicting the user's three-way tag bucket from (installs, apps).
+
+    One row per (impurity, depth, bins) of the sweep, with test accuracy and the
+    label-weighted precision and recall; the split is a seeded hash of uid
+    (60 % train).
+    """
+    counts = per_user_counts(installs(spark, base_dir, [day]))
+    rows = VectorAssembler(inputCols=["installs", "apps"], outputCol="features").transform(
+        counts.join(day_buckets(spark, base_dir, day), "uid")
+        .select("uid", F.col("installs").cast("double").alias("installs"),
+                F.col("apps").cast("double").alias("apps"), "label"))
+    train, test = E.split_by_hash(rows, ["uid"], seed, 0.4)
+    train, test = train.cache(), test.cache()
+    out = []
+    for impurity in TREE_IMPURITIES:
+        for depth in TREE_DEPTHS:
+            for bins in TREE_BINS:
+                model = DecisionTreeClassifier(impurity=impurity, maxDepth=depth, maxBins=bins,
+                                               seed=seed).fit(train)
+                pred = model.transform(test)
+                metric = {m: MulticlassClassificationEvaluator(metricName=m).evaluate(pred)
+                          for m in ("accuracy", "weightedPrecision", "weightedRecall")}
+                out.append((impurity, depth, bins, test.count(), metric["accuracy"],
+                            metric["weightedPrecision"], metric["weightedRecall"]))
+    train.unpersist()
+    test.unpersist()
+    return spark.createDataFrame(out, "impurity string, max_depth int, max_bins int, "
+                                      "test_rows bigint, accuracy double, "
+                                      "weighted_precision double, weighted_recall double")

@@ -57,3 +57,25 @@ def test_naive_bayes_sweep_shape(spark):
     out = G.install_tag_naive_bayes(spark, data_dir("sf0.01")).collect()
     assert len(out) == len(G.NB_TYPES) * len(G.NB_LAMBDAS)
     assert all(r.tp + r.fp + r.tn + r.fn > 0 and 0.0 <= r.accuracy <= 1.0 for r in out)
+
+
+def test_tree_sweep_rows(spark):
+    from quarry.plans import tags as T
+    rows = T.install_tag_tree_sweep(spark, data_dir("sf0.01")).collect()
+    assert len(rows) == 12
+    assert {(r.impurity, r.max_depth, r.max_bins) for r in rows} == {
+        (i, d, b) for i in ("gini", "entropy") for d in (2, 3) for b in (16, 32, 64)}
+    for r in rows:
+        assert r.test_rows > 0
+        assert 0.0 <= r.accuracy <= 1.0 and 0.0 <= r.weighted_recall <= 1.0
+        # Label-weighted recall equals accuracy.
+        assert abs(r.accuracy - r.weighted_recall) < 1e-9
+
+
+def test_confusion_matrix_counts_cells(spark):
+    from quarry.plans import tags as T
+    # Made-up predictions for three classes.
+    pred = spark.createDataFrame([(0.0, 0.0), (0.0, 1.0), (2.0, 2.0), (2.0, 2.0), (1.0, 0.0)],
+                                 "label double, prediction double")
+    got = {(r.label, r.prediction): r["count"] for r in T.confusion_matrix(pred).collect()}
+    assert got == {(0, 0): 1, (0, 1): 1, (2, 2): 2, (1, 0): 1}
