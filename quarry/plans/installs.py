@@ -183,8 +183,16 @@ def approx_users_per_app(spark: SparkSession, base_dir: str, lg_k: int = 14) ->
     (and could be stored and merged across days with ``hll_union_agg``).  With
     lgConfigK = 14 the relative standard error is about 0.8 %, and small
     counts are kept as exact coupon lists inside the sketch.
+
+    Re-sent copies repeat a (user, day, app) already counted, so they cannot
+    change a distinct count: the rows are validated and normalised but not
+    de-duplicated, which saves a shuffle of the whole log.  The sketch
+    aggregate is partial, so a hot app is folded into one sketch per task.
     """
-    return (installs(spark, base_dir).groupBy("install_day", "app")
+    raw = read_table(spark, base_dir, "install_log")
+    day, app = cleaning.iso_day("upload_date"), cleaning.normalised_app("app")
+    valid = raw.where(day.isNotNull() & (F.length(app) > 0))
+    return (valid.groupBy(day.alias("install_day"), app.alias("app"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("uid", lg_k)).alias("approx_users")))
 
 
