@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.tokens import UnitEncoder
+from quarry.llm.tokens import UnitEncoder, folds_case
 
 _NEVER = np.iinfo(np.int64).max
 _PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
@@ -224,7 +224,7 @@ def codec(path: str) -> tuple[BpeCodec, UnitEncoder]:
     """The codec of a vocabulary file and its table of known words, kept in each worker."""
     if path not in _CODECS:
         built = BpeCodec(path)
-        _CODECS[path] = built, UnitEncoder(built.encode_units)
+        _CODECS[path] = built, UnitEncoder(built.encode_units, folds_case(path))
     return _CODECS[path]
 
 

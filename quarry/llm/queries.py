@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import bpe, frames, packing
+from quarry.llm import (archives, bpe, frames, jaccard, packing, pitmanyor, private, ratio,
+                        vectors, weaklabels)
 from quarry.llm.tokens import tokenizer_file
 
 
@@ -25,3 +26,45 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode and decode all documents and report digests of ids and texts."""
     return bpe.token_digests(documents(spark, base_dir), tokenizer_file("word_bpe_49k.json"))
+
+
+def jaccard_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group all documents whose 4-word shingle sets have a similarity of 0.85 or more."""
+    return jaccard.jaccard_groups(documents(spark, base_dir), size=4, percent=85)
+
+
+def vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group all embeddings of one label whose cosine similarity is 0.93 or more."""
+    return vectors.vector_groups(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to web archives and read them back through the merged index."""
+    return archives.archived_pages(spark.read.parquet(f"{base_dir}/pages.parquet"))
+
+
+def labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{base_dir}/labels.parquet")
+
+
+def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Base figures, likelihood-ratio score and verdict for all documents."""
+    trusted = ratio.trusted_ids(labels(spark, base_dir))
+    return ratio.quality_rules(documents(spark, base_dir).select("doc_id", "text"),
+                               trusted).drop("text")
+
+
+def quality_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Junk and toxicity probabilities and verdict for all documents."""
+    return weaklabels.classify(documents(spark, base_dir).select("doc_id", "text"),
+                               labels(spark, base_dir)).drop("text")
+
+
+def private_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in all documents."""
+    return private.span_report(documents(spark, base_dir))
+
+
+def text_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language-model scores of all documents."""
+    return pitmanyor.score(documents(spark, base_dir))

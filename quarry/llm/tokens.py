@@ -37,21 +37,48 @@ class TokenBatch:
 
 
 def library_encoder(path: str) -> EncodeUnits:
-    """Encode strings with the tokenizers library, without special tokens around them."""
+    """Encode units with the tokenizers library, without special tokens around them.
+
+    A unit of plain letters is one piece for every word splitter, so it goes
+    straight to the library's merging model; all others take the full way.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [e.ids for e in
-                          tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    merge = tokenizer.model.tokenize
+    normal = tokenizer.normalizer.normalize_str(" Ab") if tokenizer.normalizer else " Ab"
+    piece = tokenizer.pre_tokenizer.pre_tokenize_str(normal)[0][0]
+    folds, space = piece.endswith("ab"), piece[:-2]     # space: how a piece shows its blank
+
+    def encode(units: list[str]) -> list[list[int]]:
+        out: list[list[int]] = []
+        rest: list[int] = []
+        for k, unit in enumerate(units):
+            word = unit[1:] if unit[0] == " " else unit
+            if word.isalpha() and word.isascii():
+                word = word.lower() if folds else word
+                out.append([t.id for t in merge(word if len(word) == len(unit) else space + word)])
+            else:
+                out.append([])
+                rest.append(k)
+        full = tokenizer.encode_batch_fast([units[k] for k in rest], add_special_tokens=False)
+        for k, encoding in zip(rest, full):
+            out[k] = encoding.ids
+        return out
+    return encode
 
 
 class UnitEncoder:
-    """Token ids of texts, looked up per unit in a table of at most ``max_units`` entries."""
+    """Token ids of texts, looked up per unit in a table of about ``max_units`` entries.
+
+    Set ``fold`` for tokenizers that lower-case their input.
+    """
 
-    def __init__(self, encode: EncodeUnits, max_units: int = 400_000) -> None:
+    def __init__(self, encode: EncodeUnits, fold: bool = False, max_units: int = 400_000) -> None:
         self.encode_units = encode
+        self.fold = fold
         self.max_units = max_units
         self._clear()
 
@@ -69,7 +96,8 @@ class UnitEncoder:
         cuts = np.flatnonzero(odd)
         begin = 0
         for row in [*cuts.tolist(), len(texts)]:
-            for batch in word_batches(texts.slice(begin, row - begin), units=True):
+            for batch in word_batches(texts.slice(begin, row - begin), units=True,
+                                      fold=self.fold):
                 out = self._lookup(batch)
                 out.first_row += begin
                 yield out
@@ -109,13 +137,20 @@ class UnitEncoder:
         return slots
 
 
+def folds_case(path: str) -> bool:
+    """Whether a tokenizer gives the same ids for words that differ in case or white space."""
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(path)
+    return tokenizer.encode(" Ab").ids == tokenizer.encode("\nab").ids
+
+
 _ENCODERS: dict[str, UnitEncoder] = {}
 
 
 def shared_encoder(path: str) -> UnitEncoder:
     """One encoder for each tokenizer file in a Python worker, kept between tasks."""
     if path not in _ENCODERS:
-        _ENCODERS[path] = UnitEncoder(library_encoder(path))
+        _ENCODERS[path] = UnitEncoder(library_encoder(path), folds_case(path))
     return _ENCODERS[path]
 
 

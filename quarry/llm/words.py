@@ -29,6 +29,13 @@ _FOLDED = _BYTES.copy()
 _FOLDED[ord("A"):ord("Z") + 1] = _BYTES[ord("a"):ord("z") + 1]
 _FOLDED[list(SPACES)] = 0
 
+# A unit also ends between these two: every word splitter cuts there, and words
+# then are the same unit with and without a comma after them.
+_ALNUM = np.zeros(256, bool)
+_ALNUM[[c for c in range(128) if chr(c).isalnum()]] = True
+_STOP = np.zeros(256, bool)
+_STOP[list(b",.;:!?")] = True
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Finish a 64-bit hash so that every input bit reaches every output bit."""
@@ -62,8 +69,9 @@ _TABLE = _PowerTable()
 class WordBatch:
     """Words of some consecutive texts: their hashes, and where each text's words begin.
 
-    In unit mode a "word" is a unit: a word with the white space before it, or the
-    white space that ends a text.  Units joined in order give the text back.
+    In unit mode a "word" is a unit: a word with the white space before it, the
+    punctuation after a word, or the white space that ends a text.  Units joined
+    in order give the text back.
     """
 
     first_row: int
@@ -87,11 +95,11 @@ class WordBatch:
 
 
 def word_batches(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES,
-                 units: bool = False) -> Iterator[WordBatch]:
+                 units: bool = False, fold: bool = True) -> Iterator[WordBatch]:
     """Cut an Arrow string array into runs of whole texts and hash their words.
 
-    With ``units`` the hashed pieces are units (see :class:`WordBatch`), and
-    letter case counts.
+    With ``units`` the hashed pieces are units (see :class:`WordBatch`).  Without
+    ``fold`` the case of A-Z and the kind of white space count.
 
     A run holds about ``chunk_bytes`` bytes, or one text if that is longer, so
     memory follows the longest text and not the batch.  A null text has no words.
@@ -110,11 +118,12 @@ def word_batches(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES,
         end = int(np.searchsorted(offsets, offsets[row] + chunk_bytes, "right")) - 1
         end = min(n, max(end, row + 1))
         yield _hash_words(row, data[offsets[row]:offsets[end]],
-                          offsets[row:end + 1] - offsets[row], units)
+                          offsets[row:end + 1] - offsets[row], units, fold)
         row = end
 
 
-def _hash_words(row: int, data: np.ndarray, offsets: np.ndarray, units: bool) -> WordBatch:
+def _hash_words(row: int, data: np.ndarray, offsets: np.ndarray, units: bool,
+                fold: bool) -> WordBatch:
     size = len(data)
     if size == 0:
         none = np.zeros(0, np.int64)
@@ -127,6 +136,7 @@ def _hash_words(row: int, data: np.ndarray, offsets: np.ndarray, units: bool) ->
     finishes[:-1] &= ~inside[1:] | edge[1:size]
     if units:
         finishes |= edge[1:]
+        finishes[:-1] |= _ALNUM[data[:-1]] & _STOP[data[1:]]
         ends = np.flatnonzero(finishes) + 1
         starts = np.concatenate([[0], ends[:-1]])
     else:
@@ -134,8 +144,11 @@ def _hash_words(row: int, data: np.ndarray, offsets: np.ndarray, units: bool) ->
         begins[1:] &= ~inside[:-1] | edge[1:size]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
     up, down = _TABLE.upto(size)
+    if fold and units and b"<|" in data.tobytes():
+        fold = False          # special tokens such as <|endoftext|> are known by their case
+    values = _FOLDED if fold else _BYTES
     if len(starts):
-        hashes = np.add.reduceat((_BYTES if units else _FOLDED)[data] * up[:size], starts)
+        hashes = np.add.reduceat(values[data] * up[:size], starts)
         hashes = mix(hashes * down[starts] + (ends - starts).astype(np.uint64))
     else:
         hashes = np.zeros(0, np.uint64)
