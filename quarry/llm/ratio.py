@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 BUCKETS = 10_000
 THRESHOLD = -0.15
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio_score",
+            "base_failed", "kept")
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -105,5 +107,9 @@ def quality_rules(documents: DataFrame, trusted: DataFrame,
     df = df.withColumn("ratio_score", F.coalesce(F.try_divide(total, 2 * F.size("_words")),
                                                  F.lit(0.0)))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return df.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("ratio_score") >= threshold)).drop("_words")
+    df = df.withColumn("base_failed", failed).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("ratio_score") >= threshold))
+    # A filter on the verdict must not move below the steps above, as it would then
+    # repeat them inside each other.  The optimiser moves none through this generator.
+    return df.select(*[c for c in documents.columns if c not in MEASURES],
+                     F.inline(F.array(F.struct(*MEASURES))))
