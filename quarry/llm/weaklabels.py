@@ -110,8 +110,12 @@ def _scores(batch: WordBatch, weights: np.ndarray) -> np.ndarray:
                      for w in weights], 1)
 
 
-def train(rows: list[tuple[np.ndarray, np.ndarray]], epochs: int = 6) -> np.ndarray:
-    """Weights per fault from (buckets, probability of each fault), by adaptive gradient steps."""
+def train(rows: list[tuple[np.ndarray, np.ndarray]], epochs: int = 8) -> np.ndarray:
+    """Weights per fault from (buckets, probability of each fault), by adaptive gradient steps.
+
+    Few rows are gone through more often, so that the number of steps suffices.
+    """
+    epochs = max(epochs, 20_000 // max(1, len(rows)))
     weights = np.zeros((len(FAULTS), BUCKETS + 1))
     slopes = np.full_like(weights, 1e-6)
     weights[:, BUCKETS] = -2
@@ -126,10 +130,10 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], epochs: int = 6) -> np.ndar
             bucket = np.concatenate([b for b, _ in picked])
             text = np.repeat(np.arange(len(picked)), sizes)
             target = np.array([t for _, t in picked])
+            places, at = np.unique(bucket, return_inverse=True)
             for k, w in enumerate(weights):
                 odds = np.bincount(text, w[bucket], len(picked)) * scale + w[BUCKETS]
                 error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - target[:, k]
-                places, at = np.unique(bucket, return_inverse=True)
                 slope = np.bincount(at, (error * scale)[text]) + 1e-4 * w[places]
                 slopes[k, places] += slope ** 2
                 w[places] -= 0.1 * slope / np.sqrt(slopes[k, places])
