@@ -11,23 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.stats import missing_aware_stats, stats_by_flag
-from quarry.sources.cleaning import first_failure, split_valid
+from quarry.sources.cleaning import NUMBER_PATTERN, first_failure, split_valid, strip_space
 from quarry.sources.sinks import replace_table
 from quarry.sources.tables import MATCH_SCORE_COLUMNS, read_table
 
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
 THRESHOLD_COLUMNS = ["cmp_lname_c1", "cmp_bd", "cmp_bm", "cmp_by", "cmp_plz"]
 THRESHOLDS = (4.0, 2.0)
 
 
 def _score(col: str) -> Column:
-    c = F.trim(F.col(col))
+    c = strip_space(col)
     return F.when(c == "?", F.lit(None).cast("double")).otherwise(c.cast("double"))
 
 
 def _flag() -> Column:
-    return F.upper(F.trim(F.col("is_match")))
+    return F.upper(strip_space("is_match"))
 
 
 def checked_pairs(raw: DataFrame) -> DataFrame:

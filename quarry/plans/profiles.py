@@ -7,6 +7,7 @@ writes a scheduled run does (table replaced, quarantine written).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,7 +106,8 @@ def orders_upsert_job(spark: SparkSession, new_orders: DataFrame, table_path: st
     ``buckets``; only the buckets that receive new rows are read, merged and
     rewritten (dynamic partition overwrite).  The merged rows are checkpointed
     before the write, so the plan no longer reads the files being replaced.
-    Merging the same rows again rewrites the same content.
+    Merging the same rows again rewrites the same content.  Only a missing path
+    counts as a first run; any other read error ends the job before it writes.
     """
     from quarry.session import checkpoint_dir
     checkpoint_dir(spark)
@@ -115,7 +117,9 @@ def orders_upsert_job(spark: SparkSession, new_orders: DataFrame, table_path: st
     try:
         existing = spark.read.parquet(table_path)
         existing = existing.join(F.broadcast(touched), "bucket", "left_semi")
-    except Exception:  # first run: no table yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise               # a table that can't be read must not be replaced
         existing = spark.createDataFrame([], new_b.schema)
     merged = (P.upsert_orders(existing.drop("bucket"), new_b.drop("bucket"))
               .withColumn("bucket", bucket)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from quarry.operators import evaluate as E
 from quarry.operators.descent import fit_logistic_descent, margin
 from quarry.operators.woe import WoeEncoder, WoeModel, information_value, woe_table
+from quarry.sources.cleaning import NUMBER_PATTERN
 from quarry.sources.tables import WEB_NUMERIC_COLUMNS, read_table
 
 SPLIT_SEED = 42
@@ -66,7 +67,11 @@ def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parse_features(pages: DataFrame) -> DataFrame:
     """(urlid, category, features, features_nonneg, label) of each raw page row."""
-    values = [F.coalesce(unquote(c).try_cast("double"), F.lit(0.0)) for c in WEB_NUMERIC_COLUMNS]
+    def number(name: str) -> Column:
+        text = unquote(name)       # a cast alone would also take "1d" and "NaN"
+        return F.coalesce(F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")), F.lit(0.0))
+
+    values = [number(c) for c in WEB_NUMERIC_COLUMNS]
     feats = F.array(*values)
     return pages.select(
         "urlid", unquote("alchemy_category").alias("category"), feats.alias("features"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -19,10 +20,15 @@ def iso_day(col: str | Column) -> Column:
     return F.when(c.rlike(ISO_DAY_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def strip_space(col: str | Column) -> Column:
+    """Text without the white space around it: blanks, tabs and line ends."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.trim(c, F.lit(" \t\n\r\f\v"))
+
+
 def normalised_app(col: str | Column) -> Column:
     """Package name with surrounding white space removed and lower-cased."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(strip_space(col))
 
 
 def first_failure(*checks: tuple[Column, str]) -> Column:
