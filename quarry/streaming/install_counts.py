@@ -3,32 +3,34 @@
 Structured Streaming reads raw install rows as they land.  Per micro-batch:
 
 * invalid rows (bad day, null or blank app) go to the quarantine folder;
-* re-sent copies are dropped across batches by ``dropDuplicates`` on the
-  cleaned columns and the arrival time, with a watermark on the arrival time that bounds the state (copies
-  of a row share its arrival time, so they meet within the delay);
-* valid rows are aggregated to (install_day, app, uid, rows) and written
-  under ``partials/batch_id=N`` — overwriting that batch's own folder, so a
-  batch replayed after a failure replaces its output instead of adding to it;
-* the result partitions of the days the batch touched are recomputed from
-  all partials of those days (partition pruning on install_day) and replaced.
-
-No watermark is put on the install day itself, so rows arriving days after
-their install day are still counted.  State and progress live in the stream's
-checkpoint, so a restarted query resumes at the first unfinished batch.
+* valid rows are stored by install day under ``rows/merged=0/batch_id=N``;
+* the result partitions of the days the batch touched are counted again from the
+  stored rows of those days, each distinct row once, and replaced.
+
+Re-sent copies share all columns, the arrival time included, so they disappear when
+a day is counted.  No watermark is involved: a row counts however late it arrives
+and in whatever order the files are read.
+
+Once a day has rows from many batches, they are written together under ``merged=1``
+and later batches read that file instead.  A day is a set of rows, so a batch that
+runs again after a failure changes nothing: it replaces its own folders, and never
+trusts a merge of its own failed attempt.  Progress lives in the stream's checkpoint.
 """
 
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from quarry.sources.cleaning import install_log_checked, iso_day, normalised_app
+from quarry.sources.cleaning import clean_installs, install_log_quarantine
 from quarry.sources.tables import SCHEMAS
 
-DEDUPE_DELAY = "1 day"
+MERGE_AFTER = 8      # batches that may add to a day before its rows are merged
 
 
 def raw_install_stream(spark: SparkSession, folder: str,
@@ -40,34 +42,51 @@ def raw_install_stream(spark: SparkSession, folder: str,
     return reader.parquet(folder)
 
 
-def _process_batch(out_dir: str):
-    partials_dir = os.path.join(out_dir, "partials")
+def _process_batch(out_dir: str, merge_after: int):
+    rows_dir = os.path.join(out_dir, "rows")
     result_dir = os.path.join(out_dir, "result")
     quarantine_dir = os.path.join(out_dir, "quarantine")
 
+    def store(rows: DataFrame, merged: int, batch_id: int) -> None:
+        (rows.write.mode("overwrite").partitionBy("install_day")
+         .parquet(os.path.join(rows_dir, f"merged={merged}", f"batch_id={batch_id}")))
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        checked = install_log_checked(batch.drop("_day_key", "_app_key")).persist()
-        bad = checked.where(F.col("reason").isNotNull())
-        bad.write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"batch_id={batch_id}"))
-        valid = checked.where(F.col("reason").isNull()).select(
-            iso_day("upload_date").alias("install_day"), "uid",
-            normalised_app("app").alias("app"))
-        partial = (valid.groupBy("install_day", "app", "uid")
-                   .agg(F.count(F.lit(1)).alias("rows"))).persist()
-        batch_dir = os.path.join(partials_dir, f"batch_id={batch_id}")
-        partial.write.mode("overwrite").partitionBy("install_day").parquet(batch_dir)
-        days = [r.install_day for r in partial.select("install_day").distinct().collect()]
-        partial.unpersist()
-        checked.unpersist()
+        batch.persist()
+        install_log_quarantine(batch).write.mode("overwrite").parquet(
+            os.path.join(quarantine_dir, f"batch_id={batch_id}"))
+        fresh = clean_installs(batch)
+        store(fresh, 0, batch_id)
+        # At most the days that arrive together, not the data size.
+        days = [r.install_day for r in fresh.select("install_day").distinct().collect()]
+        batch.unpersist()
         if not days:
             return
-        # Days touched by this batch: at most the span of arrival delays, not the data size.
-        all_partials = spark.read.parquet(partials_dir).where(F.col("install_day").isin(days))
-        per_day = (all_partials.groupBy("install_day", "app", "uid")
-                   .agg(F.sum("rows").alias("rows"))
+
+        kind = StructType([*fresh.schema.fields, StructField("merged", IntegerType()),
+                           StructField("batch_id", LongType())])
+        number, merged = F.col("batch_id"), F.col("merged") == 1
+        stored = batch.sparkSession.read.schema(kind).parquet(rows_dir).where(
+            F.col("install_day").isin(days)
+            & ((number < batch_id) | ((number == batch_id) & ~merged)))
+        # Reads folder names only: each day's last merge and the batches since then.
+        state = (stored.groupBy("install_day")
+                 .agg(F.coalesce(F.max(F.when(merged, number)), F.lit(-1)).alias("base"),
+                      F.collect_set(F.when(~merged, number)).alias("batches"))
+                 .select("install_day", "base",
+                         F.size(F.filter("batches", lambda b: b > F.col("base"))).alias("since"))
+                 .collect())
+        base = F.create_map(*chain.from_iterable((F.lit(r.install_day), F.lit(r.base))
+                                                 for r in state))
+        current = stored.where(number >= base[F.col("install_day")]).select(
+            *fresh.columns).distinct()
+        due = [r.install_day for r in state if r.since >= merge_after]
+        if due:
+            store(current.where(F.col("install_day").isin(due)), 1, batch_id)
+        per_day = (current.groupBy("install_day", "app", "uid")
+                   .agg(F.count(F.lit(1)).alias("rows"))
                    .groupBy("install_day", "app")
-                   .agg(F.sum("rows").alias("installs"), F.count(F.lit(1)).alias("users")))
+                   .agg(F.sum("rows").alias("installs"), F.count("uid").alias("users")))
         (per_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("install_day").parquet(result_dir))
 
@@ -75,21 +94,14 @@ def _process_batch(out_dir: str):
 
 
 def start_install_counts(raw: DataFrame, out_dir: str, checkpoint_path: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         merge_after: int = MERGE_AFTER) -> StreamingQuery:
     """Start the counting query on a streaming DataFrame of raw install rows.
 
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it keeps running and picks up new files as they land.
     """
-    # Copies are matched on the cleaned day and app (raw values for invalid rows),
-    # so rows that differ only in app case or padding count once, as in the batch clean.
-    day, app = iso_day("upload_date"), normalised_app("app")
-    keyed = raw.select(
-        "*", F.coalesce(F.date_format(day, "yyyy-MM-dd"), F.col("upload_date")).alias("_day_key"),
-        F.coalesce(F.nullif(app, F.lit("")), F.col("app")).alias("_app_key"))
-    deduped = (keyed.withWatermark("ingest_ts", DEDUPE_DELAY)
-               .dropDuplicates(["_day_key", "uid", "_app_key", "ingest_ts"]))
-    writer = (deduped.writeStream.foreachBatch(_process_batch(out_dir))
+    writer = (raw.writeStream.foreachBatch(_process_batch(out_dir, merge_after))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
@@ -105,4 +117,5 @@ def install_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def quarantined_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every invalid row as it arrived, with the reason."""
     return spark.read.parquet(os.path.join(out_dir, "quarantine"))

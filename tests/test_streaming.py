@@ -34,3 +34,24 @@ def test_copies_late_rows_and_quarantine_across_batches(spark):
                    ("2016-03-02", "com.a"): (1, 1)}
     reasons = sorted(r.reason for r in quarantined_rows(spark, out).collect())
     assert reasons == ["bad_upload_date", "blank_app", "null_app"]
+
+
+def test_many_files_in_any_order_lose_no_row(spark):
+    # Made-up install rows over three weeks, dealt over files without regard to time.
+    rows = [("2016-03-%02d" % (1 + i % 3), f"u{i % 7}", f"com.{i % 2}",
+             _ts("2016-03-%02d" % (1 + (i * 11) % 21), i % 24)) for i in range(120)]
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    land, out, ckpt = (os.path.join(work, x) for x in ("land", "out", "ckpt"))
+    for part in (0, 1):
+        for k in range(part * 3, part * 3 + 3):
+            spark.createDataFrame(rows[k::6] + rows[:5], SCHEMA).coalesce(1).write.parquet(
+                f"{land}/b{5 - k}")
+        start_install_counts(raw_install_stream(spark, f"{land}/*", 1), out, ckpt,
+                             merge_after=2).awaitTermination()
+    assert os.path.isdir(f"{out}/rows/merged=1")
+    expected = {}
+    for day, user, app, _ in set(rows):
+        expected.setdefault((day, app), []).append(user)
+    got = {(str(r.install_day), r.app): (r.installs, r.users)
+           for r in install_counts(spark, out).collect()}
+    assert got == {k: (len(v), len(set(v))) for k, v in expected.items()}
