@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from quarry.operators import evaluate as E
 from quarry.operators.descent import margin
 from quarry.plans.web import parse_features
+from quarry.sources.cleaning import first_failure, split_valid
 from quarry.sources.tables import read_table
 
 SEED = 42
@@ -64,13 +65,28 @@ def text_classifier_param_override(spark: SparkSession, base_dir: str) -> DataFr
 
 # ---------------------------------------------------------------- image vectors
 
-def principal_components(vectors: DataFrame, id_col: str, vec_col: str,
+def vector_width(vectors: DataFrame, vec_col: str) -> int:
+    """The commonest length of the vectors; of equally common ones, the longest."""
+    width = F.size(vec_col)
+    row = (vectors.where(width > 0).groupBy(width.alias("w")).count()
+           .orderBy(F.desc("count"), F.desc("w")).first())
+    return row["w"] if row else 0
+
+
+def vectors_checked(vectors: DataFrame, vec_col: str, width: int) -> DataFrame:
+    """Rows with ``reason`` set where the vector can't be used at this width."""
+    return vectors.withColumn("reason", first_failure(
+        (F.col(vec_col).isNotNull(), "null_vector"),
+        (F.size(vec_col) == width, "other_width"),
+        (~F.exists(vec_col, lambda x: x.isNull()), "null_component")))
+
+
+def principal_components(vectors: DataFrame, id_col: str, vec_col: str, width: int,
                          k: int = FACE_COMPONENTS) -> tuple[DataFrame, list[float]]:
-    """Each complete vector projected on its first k principal components, and the
-    share of variance each component explains.  Rows with a null or short vector
-    are left out."""
-    width = vectors.agg(F.max(F.size(vec_col))).first()[0] or 0
-    rows = (vectors.where(F.size(vec_col) == width)
+    """Each usable vector projected on its first k principal components, and the
+    share of variance each component explains.  :func:`vectors_checked` tells which
+    vectors are usable and why others are not."""
+    rows = (split_valid(vectors_checked(vectors, vec_col, width))[0]
             .select(id_col, array_to_vector(F.col(vec_col).cast("array<double>")).alias("v")))
     model = PCA(k=min(k, width), inputCol="v", outputCol="pcs").fit(rows)
     out = model.transform(rows).select(id_col, vector_to_array("pcs").alias("components"))
@@ -79,8 +95,15 @@ def principal_components(vectors: DataFrame, id_col: str, vec_col: str,
 
 def face_image_pca(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every image vector reduced to its first ten principal components."""
-    return principal_components(read_table(spark, base_dir, "embeddings"), "vec_id",
-                                "embedding")[0]
+    images = read_table(spark, base_dir, "embeddings")
+    return principal_components(images, "vec_id", "embedding", vector_width(images, "embedding"))[0]
+
+
+def face_image_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Image vectors left out of the principal components, with the reason."""
+    images = read_table(spark, base_dir, "embeddings")
+    width = vector_width(images, "embedding")
+    return split_valid(vectors_checked(images, "embedding", width))[1].select("vec_id", "reason")
 
 
 # ---------------------------------------------------------------- clustering of points

@@ -10,6 +10,8 @@ by a large share of viewers does not concentrate in one task.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -210,34 +212,77 @@ def ratings_hash_split(spark: SparkSession, base_dir: str,
         E.hash_side(["user_id", "movie_id"], seed, test_fraction).alias("side"))
 
 
-def _als() -> ALS:
-    return ALS(rank=ALS_RANK, maxIter=ALS_ITERATIONS, regParam=ALS_REG, seed=ALS_SEED,
-               userCol="user_id", itemCol="movie_id", ratingCol="rating",
-               coldStartStrategy="drop", checkpointInterval=5)
+@dataclass(frozen=True)
+class RatingModel:
+    """Factors of what ratings add to their mean, and how much of it to believe."""
+
+    factors: ALSModel
+    mean: float
+    weight: float = 1.0
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add ``prediction``, and ``known``: false for a new viewer or film, which gets the mean."""
+        learned = F.nanvl("prediction", F.lit(0.0))
+        return self.factors.transform(pairs).withColumns({
+            "known": ~F.isnan("prediction"),
+            "prediction": F.lit(self.mean) + F.lit(self.weight) * learned})
+
+    def save(self, path: str) -> None:
+        """Save the model, replacing an earlier one."""
+        self.factors.write().overwrite().save(path)
+        scale = self.factors.userFactors.sparkSession.createDataFrame(
+            [(self.mean, self.weight)], "mean double, weight double")
+        scale.write.parquet(f"{path}/scale")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RatingModel:
+        scale = spark.read.parquet(f"{path}/scale").first()
+        return cls(ALSModel.load(path), scale["mean"], scale["weight"])
 
 
 def _als_input(spark: SparkSession, base_dir: str) -> DataFrame:
     return (latest_ratings(read_table(spark, base_dir, "ratings"))
-            .select("user_id", "movie_id", F.col("rating").cast("float").alias("rating")))
+            .select("user_id", "movie_id", F.col("rating").cast("double").alias("rating")))
 
 
-def fit_als(spark: SparkSession, base_dir: str) -> ALSModel:
-    """Factorisation of the latest ratings (rank 50, 10 iterations, regularisation 0.1).
+def fit_factors(ratings: DataFrame) -> RatingModel:
+    """Factorise ratings less their mean (rank 50, 10 iterations, regularisation 0.1).
 
     ALS cuts its lineage every few iterations by checkpointing into the
     session's shared checkpoint folder.
     """
-    checkpoint_dir(spark)
-    return _als().fit(_als_input(spark, base_dir))
+    checkpoint_dir(ratings.sparkSession)
+    mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
+    als = ALS(rank=ALS_RANK, maxIter=ALS_ITERATIONS, regParam=ALS_REG, seed=ALS_SEED,
+              userCol="user_id", itemCol="movie_id", ratingCol="rating",
+              coldStartStrategy="nan", checkpointInterval=5)
+    return RatingModel(als.fit(ratings.withColumn("rating", F.col("rating") - F.lit(mean))), mean)
+
 
+def fit_ratings(ratings: DataFrame) -> RatingModel:
+    """Factorise ratings and weigh the learned part.
 
-def als_top_films(spark: SparkSession, base_dir: str, model: ALSModel, n: int = 10) -> DataFrame:
+    Where ratings hold little structure, factors mostly learn noise.  A tenth of the
+    given pairs is set aside for a trial fit; the weight, from 0 to 1, is the one with
+    the least squared error there.  The model itself then learns from all pairs.
+    """
+    pairs = ["user_id", "movie_id"]
+    part, check = E.split_by_hash(ratings, pairs, SPLIT_SEED + 1, 0.1)
+    trial = fit_factors(part)
+    learned, left = F.col("prediction") - F.lit(trial.mean), F.col("rating") - F.lit(trial.mean)
+    shared, own = trial.predict(check).agg(F.sum(learned * left), F.sum(learned * learned)).first()
+    weight = min(1.0, max(0.0, shared / own)) if own else 0.0
+    model = fit_factors(ratings)
+    return RatingModel(model.factors, model.mean, weight)
+
+
+def als_top_films(spark: SparkSession, base_dir: str, model: RatingModel, n: int = 10) -> DataFrame:
     """(user_id, rank, movie_id, title, predicted) for the n best films of every viewer."""
-    recs = model.recommendForAllUsers(n)
+    recs = model.factors.recommendForAllUsers(n)
     flat = recs.select("user_id", F.posexplode("recommendations").alias("pos", "r")).select(
         "user_id", (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("r.movie_id").cast("long").alias("movie_id"),
-        F.col("r.rating").cast("double").alias("predicted"))
+        (F.lit(model.mean) + F.lit(model.weight) * F.col("r.rating")).alias("predicted"))
     titles = read_table(spark, base_dir, "movies").select("movie_id", "title")
     return (flat.join(titles, "movie_id", "left")
             .select(F.col("user_id").cast("long").alias("user_id"), "rank", "movie_id", "title",
@@ -246,34 +291,34 @@ def als_top_films(spark: SparkSession, base_dir: str, model: ALSModel, n: int =
 
 def als_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 10 films per viewer from the factorisation, with titles."""
-    return als_top_films(spark, base_dir, fit_als(spark, base_dir))
+    return als_top_films(spark, base_dir, fit_ratings(_als_input(spark, base_dir)))
 
 
-def als_holdout_error(spark: SparkSession, base_dir: str) -> DataFrame:
+def holdout_error(ratings: DataFrame) -> DataFrame:
     """Held-out RMSE of the factorisation and of the training-mean baseline (one row).
 
-    The held-out 20 % of (viewer, film) pairs is chosen by the hash split.
+    The held-out 20 % of (viewer, film) pairs is chosen by the hash split.  Both errors
+    cover all of them; ``scored`` counts the pairs whose viewer and film are known.
     """
-    data = _als_input(spark, base_dir)
-    train, test = E.split_by_hash(data, ["user_id", "movie_id"], SPLIT_SEED, TEST_FRACTION)
-    checkpoint_dir(spark)
-    model = _als().fit(train)
-    mean = train.agg(F.avg("rating")).scalar()
-    pred = model.transform(test)
-    err = pred.agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("rmse"),
-                   F.count(F.lit(1)).alias("scored"))
-    base = test.agg(F.sqrt(F.avg((F.lit(mean) - F.col("rating")) ** 2)).alias("baseline_rmse"),
-                    F.count(F.lit(1)).alias("test_pairs"))
-    return err.crossJoin(base)
+    train, test = E.split_by_hash(ratings, ["user_id", "movie_id"], SPLIT_SEED, TEST_FRACTION)
+    model = fit_ratings(train)
+    error, plain = F.col("prediction") - F.col("rating"), F.lit(model.mean) - F.col("rating")
+    return model.predict(test).agg(
+        F.sqrt(F.avg(error * error)).alias("rmse"), F.count_if("known").alias("scored"),
+        F.sqrt(F.avg(plain * plain)).alias("baseline_rmse"), F.count("*").alias("test_pairs"))
+
+
+def als_holdout_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the factorisation predicts held-out ratings, beside the training mean."""
+    return holdout_error(_als_input(spark, base_dir))
 
 
 def als_recommendations_job(spark: SparkSession, base_dir: str, table_path: str,
                             model_path: str) -> DataFrame:
     """Fit, save and reload the model, write the recommendation table (replaced), and
     return the held-out error report."""
-    model = fit_als(spark, base_dir)
-    model.write().overwrite().save(model_path)
-    reloaded = ALSModel.load(model_path)
+    fit_ratings(_als_input(spark, base_dir)).save(model_path)
+    reloaded = RatingModel.load(spark, model_path)
     replace_table(als_top_films(spark, base_dir, reloaded), table_path)
     return als_holdout_error(spark, base_dir)
 
@@ -286,7 +331,7 @@ def film_neighbours(item_factors: DataFrame, n: int = 10) -> DataFrame:
 
 def als_movie_neighbours(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """For each film, the n films with the most similar learned factors."""
-    return film_neighbours(fit_als(spark, base_dir).itemFactors, n)
+    return film_neighbours(fit_factors(_als_input(spark, base_dir)).factors.itemFactors, n)
 
 
 def als_map_at_k(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:

@@ -25,7 +25,7 @@ def test_param_override_is_used(spark):
 def test_face_pca_matches_numpy(spark):
     base = odd_dir()
     emb = spark.read.parquet(f"{base}/embeddings.parquet")
-    out, explained = Q.principal_components(emb, "vec_id", "embedding", 10)
+    out, explained = Q.principal_components(emb, "vec_id", "embedding", Q.vector_width(emb, "embedding"))
     rows = {r.vec_id: r.components for r in out.collect()}
     src = {r.vec_id: r.embedding for r in emb.where("embedding is not null").collect()}
     assert set(rows) == set(src)
@@ -36,6 +36,18 @@ def test_face_pca_matches_numpy(spark):
     assert Q.face_image_pca(spark, base).count() == len(src)
 
 
+def test_vectors_of_another_width_are_told_apart(spark):
+    # Made-up vectors: twenty of length 3, and four that can't join them.
+    rows = [(i, [float(i % 3), float(i % 5), float(i)]) for i in range(20)]
+    rows += [(20, [1.0] * 4), (21, [1.0] * 4), (22, None), (23, [1.0, None, 2.0])]
+    df = spark.createDataFrame(rows, "id long, v array<double>")
+    assert Q.vector_width(df, "v") == 3
+    assert Q.principal_components(df, "id", "v", 3, 2)[0].count() == 20
+    bad = Q.vectors_checked(df, "v", 3).where("reason is not null").collect()
+    assert {r.id: r.reason for r in bad} == {20: "other_width", 21: "other_width",
+                                             22: "null_vector", 23: "null_component"}
+
+
 def test_cluster_points_separates_far_groups(spark):
     # Made-up points: two tight groups far apart.
     pts = [(i, 0.0 + i * 0.01, 0.0) for i in range(10)] + \

@@ -124,3 +124,13 @@ def test_viewer_sql_functions(spark):
 def test_als_holdout_error(spark):
     r = Q.als_holdout_error(spark, data_dir("sf0.01")).first()
     assert 0.0 < r.rmse < 5.0 and 0 < r.scored <= r.test_pairs
+
+
+def test_factorisation_beats_the_mean_where_ratings_have_structure(spark):
+    # Made-up ratings: viewers and films lean one of two ways, and half of all pairs are rated.
+    rng = np.random.default_rng(8)
+    viewer, film = rng.choice([-1, 1], 80), rng.choice([-1, 1], 60)
+    rows = [(u, m, float(3 + 1.5 * viewer[u] * film[m] + rng.normal(0, 0.2)))
+            for u in range(80) for m in range(60) if rng.random() < 0.5]
+    r = Q.holdout_error(spark.createDataFrame(rows, "user_id long, movie_id long, rating double")).first()
+    assert r.rmse < 0.5 * r.baseline_rmse and r.scored == r.test_pairs
