@@ -3,7 +3,7 @@
 For each of two faults, junk and toxic language, some heuristic labellers vote on
 every document; people's labels, where a table of them is given, are one more
 labeller.  A label model turns vote patterns into probabilities, and these train a
-linear scorer over hashed words and word beginnings.  The scorer also finds what no
+linear scorer over hashed words, word beginnings and style.  The scorer also finds what no
 labeller knows, such as insults in languages without a word list.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,13 @@ from quarry.llm.votes import ABSTAIN, NO, YES, posteriors
 from quarry.llm.words import WordBatch, mix, word_batches
 
 FAULTS = ("junk", "toxic")
-BUCKETS = 1 << 18
 SAMPLE = 16_000         # documents that train the scorer, at most
+PREFIXES = range(4, 9)  # bytes of a word's beginning that make a feature
+LONGEST = 12            # bytes; longer words are known by their beginnings only
+STEPS = 20              # levels of each style measure
+# Share of faulty documents that each labeller is expected to find; people come last.
+JUNK_FINDS = (0.3, 0.3, 0.3, 0.3, 0.3, 0.95)
+TOXIC_FINDS = (0.3, 0.3, 0.3, 0.95)
 
 # Common English insults; two lists, so that their labellers overlap.
 INSULT_NOUNS = "clown cretin dumbass idiot idiots imbecile loser losers moron morons scum trash"
@@ -51,10 +57,10 @@ def _per_text(batch: WordBatch, values: np.ndarray) -> np.ndarray:
     return total[batch.bounds[1:]] - total[batch.bounds[:-1]]
 
 
-def votes(batch: WordBatch) -> np.ndarray:
-    """Votes of the heuristic labellers, one row per text: 4 on junk, then 3 on toxic language."""
-    count = np.diff(batch.bounds)
-    most = np.maximum(count, 1)
+def style(batch: WordBatch) -> np.ndarray:
+    """Per text: shares of marks, capitals, different words (of those expected), letters, and
+    words that only repeat the one before."""
+    most = np.maximum(np.diff(batch.bounds), 1)
 
     def bytes_of(kind: np.ndarray) -> np.ndarray:
         total = np.concatenate([[0], np.cumsum(kind[batch.data])])
@@ -68,78 +74,123 @@ def votes(batch: WordBatch) -> np.ndarray:
         owner[order][1:] != owner[order][:-1])
     distinct = np.bincount(owner[order][new], minlength=batch.texts)
     expected = np.minimum(most, 8 * np.sqrt(most))       # distinct words grow slower than the text
+    again = np.zeros(len(owner), bool)
+    again[1:] = (batch.hashes[1:] == batch.hashes[:-1]) & (owner[1:] == owner[:-1])
+    return np.stack([bytes_of(_MARK) / length, bytes_of(_UPPER) / length, distinct / expected,
+                     bytes_of(_LETTER) / length, _per_text(batch, again) / most], 1)
+
+
+def votes(batch: WordBatch, shares: np.ndarray) -> np.ndarray:
+    """Votes of the heuristic labellers, one row per text: 5 on junk, then 3 on toxic language."""
+    count = np.diff(batch.bounds)
+    marks, capitals, different, letters, again = shares.T
     nouns = _per_text(batch, np.isin(batch.hashes, _NOUNS))
     adjectives = _per_text(batch, np.isin(batch.hashes, _ADJECTIVES))
-    bad = [bytes_of(_MARK) > 0.05 * length,
-           bytes_of(_UPPER) > 0.4 * length,
-           (count >= 20) & (distinct < 0.3 * expected),
-           bytes_of(_LETTER) < 0.7 * length,
-           nouns > 0, adjectives > 0, nouns + adjectives > 1]
+    bad = [marks > 0.05, capitals > 0.4, (count >= 20) & (different < 0.3), letters < 0.7,
+           again > 0.2, nouns > 0, adjectives > 0, nouns + adjectives > 1]
     table = np.where(np.stack(bad, 1), YES, NO)
     # A word list knows one language, so finding nothing says nothing.
-    table[:, 4:][table[:, 4:] == NO] = ABSTAIN
+    table[:, 5:][table[:, 5:] == NO] = ABSTAIN
     table[count == 0] = ABSTAIN
     return table.astype(np.int8)
 
 
-def features(batch: WordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashed features of each text: (text number, bucket).
+def features(batch: WordBatch, shares: np.ndarray,
+             wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct features of each text, hashed to 32 bits: (text number, feature).
 
-    A feature is a whole word, or the first 4 or 7 bytes of a longer one.
+    Features are words without the marks around them, their beginnings, and the level
+    of each style measure.  With ``wanted`` (sorted) only those features are returned.
     """
-    owner = batch.owner()
-    parts = [batch.hashes]
-    owners = [owner]
-    for size in (4, 7):
-        long = np.flatnonzero(batch.ends - batch.starts > size)
-        code = np.full(len(long), size, np.uint64)
-        for k in range(size):
-            code = code * np.uint64(257) + (batch.data[batch.starts[long] + k] | 32)
-        parts.append(mix(code))
-        owners.append(owner[long])
-    bucket = np.concatenate(parts) & np.uint64(BUCKETS - 1)
-    found = np.unique(np.concatenate(owners) * BUCKETS + bucket.astype(np.int64))
-    return found // BUCKETS, found % BUCKETS
-
-
-def _scores(batch: WordBatch, weights: np.ndarray) -> np.ndarray:
-    """Log-odds of each fault for each text; a text without words has the bias only."""
-    text, bucket = features(batch)
-    size = np.sqrt(np.maximum(np.bincount(text, minlength=batch.texts), 1) / 200)
-    return np.stack([np.bincount(text, w[bucket], batch.texts) / np.maximum(size, 1) + w[BUCKETS]
-                     for w in weights], 1)
-
-
-def train(rows: list[tuple[np.ndarray, np.ndarray]], epochs: int = 8) -> np.ndarray:
-    """Weights per fault from (buckets, probability of each fault), by adaptive gradient steps.
-
-    Few rows are gone through more often, so that the number of steps suffices.
+    near = None
+    if wanted is not None:               # a small table rules most features out at once
+        near = np.zeros(1 << 16, bool)
+        near[wanted & np.uint32(0xFFFF)] = True
+    texts, found = [], []
+
+    def add(text: np.ndarray, code: np.ndarray) -> None:
+        value = (mix(code) >> np.uint64(32)).astype(np.uint32)
+        if near is not None:
+            hit = np.flatnonzero(near[value & np.uint32(0xFFFF)])
+            hit = hit[np.isin(value[hit], wanted)]
+            text, value = text[hit], value[hit]
+        texts.append(text)
+        found.append(value)
+
+    letter = _LETTER[batch.data]
+    places, before = np.flatnonzero(letter), np.concatenate([[0], np.cumsum(letter)])
+    some = np.flatnonzero(before[batch.ends] > before[batch.starts])
+    owner = batch.owner()[some]
+    start = places[before[batch.starts[some]]]
+    size = places[before[batch.ends[some]] - 1] + 1 - start
+    code = np.ones(len(some), np.uint64)
+    for k in range(LONGEST):
+        code = code * np.uint64(257) + (batch.data[start + k] | 32)
+        whole, longer = size == k + 1, size > k + 1
+        add(owner[whole], code[whole] * np.uint64(2))
+        owner, start, size, code = owner[longer], start[longer], size[longer], code[longer]
+        if k + 1 in PREFIXES:
+            add(owner, code * np.uint64(2) + np.uint64(1))
+    level = np.clip(shares * STEPS, 0, STEPS).astype(np.uint64)
+    for k in range(shares.shape[1]):
+        add(np.arange(batch.texts), level[:, k] + np.uint64(1000 * (k + 1)))
+    both = np.unique((np.concatenate(texts).astype(np.uint64) << np.uint64(32))
+                     | np.concatenate(found))
+    return (both >> np.uint64(32)).astype(np.int64), both.astype(np.uint32)
+
+
+@dataclass
+class Scorer:
+    """Linear scorer: a weight per fault for each feature that tells something, and a bias."""
+
+    known: np.ndarray      # uint32, sorted
+    weights: np.ndarray    # one row per fault, a column per known feature
+    bias: np.ndarray
+
+    def odds(self, batch: WordBatch) -> np.ndarray:
+        """Log-odds of each fault for each text."""
+        text, found = features(batch, style(batch), self.known)
+        at = np.searchsorted(self.known, found)
+        return np.stack([np.bincount(text, w[at], batch.texts) + b
+                         for w, b in zip(self.weights, self.bias)], 1)
+
+
+def _telling(of: np.ndarray, feature: np.ndarray, target: np.ndarray, kinds: int) -> np.ndarray:
+    """Features whose share of faulty texts differs from the average by more than chance.
+
+    The bound on the gain in log-likelihood lets about a hundred features pass by chance.
     """
-    epochs = max(epochs, 20_000 // max(1, len(rows)))
-    weights = np.zeros((len(FAULTS), BUCKETS + 1))
-    slopes = np.full_like(weights, 1e-6)
-    weights[:, BUCKETS] = -2
-    rng = np.random.default_rng(5)
-    for _ in range(epochs):
-        for part in np.array_split(rng.permutation(len(rows)), max(1, len(rows) // 64)):
-            picked = [rows[i] for i in part]
-            if not picked:
-                continue
-            sizes = np.array([len(b) for b, _ in picked])
-            scale = 1 / np.maximum(np.sqrt(np.maximum(sizes, 1) / 200), 1)
-            bucket = np.concatenate([b for b, _ in picked])
-            text = np.repeat(np.arange(len(picked)), sizes)
-            target = np.array([t for _, t in picked])
-            places, at = np.unique(bucket, return_inverse=True)
-            for k, w in enumerate(weights):
-                odds = np.bincount(text, w[bucket], len(picked)) * scale + w[BUCKETS]
-                error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - target[:, k]
-                slope = np.bincount(at, (error * scale)[text]) + 1e-4 * w[places]
-                slopes[k, places] += slope ** 2
-                w[places] -= 0.1 * slope / np.sqrt(slopes[k, places])
-                slopes[k, BUCKETS] += error.sum() ** 2
-                w[BUCKETS] -= 0.1 * error.sum() / np.sqrt(slopes[k, BUCKETS])
-    return weights.astype(np.float32)
+    total, bad = np.bincount(feature, minlength=kinds), np.bincount(feature, target[of], kinds)
+    mean = np.clip(target.mean(), 1e-6, 1 - 1e-6)
+    share = np.clip(bad / total, 1e-9, 1 - 1e-9)
+    gain = bad * np.log(share / mean) + (total - bad) * np.log((1 - share) / (1 - mean))
+    return gain > max(3, np.log(kinds / 100))
+
+
+def train(rows: list[tuple[np.ndarray, np.ndarray]], rounds: int = 300) -> Scorer:
+    """Fit the scorer to (features, probability of each fault) by adaptive gradient steps."""
+    if not rows:
+        return Scorer(np.zeros(0, np.uint32), np.zeros((len(FAULTS), 0)), np.full(len(FAULTS), -2.0))
+    of = np.repeat(np.arange(len(rows)), [len(f) for f, _ in rows])
+    known, feature = np.unique(np.concatenate([f for f, _ in rows]), return_inverse=True)
+    targets = np.array([t for _, t in rows])
+    telling = [_telling(of, feature, target, len(known)) for target in targets.T]
+    weights, bias = np.zeros((len(FAULTS), len(known))), np.full(len(FAULTS), -2.0)
+    for k, target in enumerate(targets.T):
+        use = telling[k][feature]
+        text, (places, at) = of[use], np.unique(feature[use], return_inverse=True)
+        w, slopes, slope_bias = np.zeros(len(places)), np.full(len(places), 1e-6), 1e-6
+        for _ in range(rounds):
+            odds = np.bincount(text, w[at], len(rows)) + bias[k]
+            error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - target
+            slope = np.bincount(at, error[text], len(places)) + 0.1 * w
+            slopes += slope ** 2
+            w -= 0.3 * slope / np.sqrt(slopes)
+            slope_bias += error.sum() ** 2
+            bias[k] -= 0.3 * error.sum() / np.sqrt(slope_bias)
+        weights[k, places] = w
+    kept = np.any(telling, 0)
+    return Scorer(known[kept], weights[:, kept], bias)
 
 
 def _annotated(documents: DataFrame, labels: DataFrame | None, limit: int) -> dict:
@@ -156,7 +207,7 @@ def _annotated(documents: DataFrame, labels: DataFrame | None, limit: int) -> di
     return {r.doc_id: tuple(ABSTAIN if v is None else v for v in (r.junk, r.toxic)) for r in chosen}
 
 
-def fit(documents: DataFrame, labels: DataFrame | None = None, sample: int = SAMPLE) -> np.ndarray:
+def fit(documents: DataFrame, labels: DataFrame | None = None, sample: int = SAMPLE) -> Scorer:
     """Fit label model and scorer.
 
     Vote patterns are counted over all documents.  The scorer learns from at most
@@ -172,19 +223,20 @@ def fit(documents: DataFrame, labels: DataFrame | None = None, sample: int = SAM
             ids = record.column(0).to_pylist()
             patterns, buckets = [], []
             for batch in word_batches(record.column(1)):
-                table = votes(batch)
+                shares = style(batch)
+                table = votes(batch, shares)
                 mine = ids[batch.first_row:batch.first_row + batch.texts]
                 said = np.array([people.get(i, (ABSTAIN, ABSTAIN)) for i in mine], np.int8)
-                table = np.concatenate([table[:, :4], said[:, :1], table[:, 4:], said[:, 1:]], 1)
+                table = np.concatenate([table[:, :5], said[:, :1], table[:, 5:], said[:, 1:]], 1)
                 rows = [row.tobytes() for row in table]
                 counts.update(rows)
                 chosen = [k for k, i in enumerate(mine) if i in people]
                 if chosen:
-                    text, bucket = features(batch)
+                    text, found = features(batch, shares)
                     cuts = np.searchsorted(text, np.arange(batch.texts + 1))
                     for k in chosen:
                         patterns.append(rows[k])
-                        buckets.append(bucket[cuts[k]:cuts[k + 1]].astype(np.int32).tobytes())
+                        buckets.append(found[cuts[k]:cuts[k + 1]].tobytes())
             yield _pattern_rows(patterns, [0] * len(patterns), buckets)
         yield _pattern_rows([*counts], [*counts.values()], [None] * len(counts))
 
@@ -194,14 +246,14 @@ def fit(documents: DataFrame, labels: DataFrame | None = None, sample: int = SAM
     decode = {bytes(r.votes): tuple(np.frombuffer(r.votes, np.int8).tolist()) for r in rows}
     counts = {decode[bytes(r.votes)]: r.n for r in rows if r.buckets is None}
     belief = []
-    for low, high in ((0, 5), (5, 9)):
+    for low, high, finds in ((0, 6, JUNK_FINDS), (6, 10, TOXIC_FINDS)):
         patterns: Counter = Counter()
         for v, n in counts.items():
             patterns[v[low:high]] += n
-        belief.append((low, high, posteriors(patterns)))
+        belief.append((low, high, posteriors(patterns, finds=finds)))
     examples = sorted((bytes(r.buckets), decode[bytes(r.votes)]) for r in rows
                       if r.buckets is not None)
-    return train([(np.frombuffer(b, np.int32), np.array([p[v[low:high]] for low, high, p in belief]))
+    return train([(np.frombuffer(b, np.uint32), np.array([p[v[low:high]] for low, high, p in belief]))
                   for b, v in examples])
 
 
@@ -226,7 +278,7 @@ def classify(documents: DataFrame, labels: DataFrame | None = None,
         for record in batches:
             odds, some = [np.zeros((0, 2))], [np.zeros(0, bool)]
             for batch in word_batches(record.column("text")):
-                odds.append(_scores(batch, shared.value))
+                odds.append(shared.value.odds(batch))
                 some.append(np.diff(batch.bounds) > 0)
             chance = 1 / (1 + np.exp(-np.clip(np.concatenate(odds), -30, 30)))
             kept = (chance < 0.5).all(1) & np.concatenate(some)

@@ -130,6 +130,35 @@ def test_classifier_on_held_out_rows(spark):
     assert right >= 0.9 * len(got)
 
 
+def test_narrow_labellers_do_not_outvote_each_other():
+    # Each of the first three finds one kind of fault only; the last sees most of them.
+    counts = {(1, 0, 0, 1): 50, (0, 1, 0, 1): 50, (0, 0, 1, 1): 50, (0, 0, 0, 0): 850,
+              (1, 0, 0, -1): 50}
+    belief = posteriors(counts, finds=(0.3, 0.3, 0.3, 0.95))
+    assert min(belief[v] for v in counts if any(x == 1 for x in v)) > 0.8
+    assert belief[0, 0, 0, 0] < 0.05
+
+
+def test_classifier_learns_word_beginnings_and_takes_odd_rows(spark):
+    rnd = random.Random(9)
+    rows = []
+    for i in range(600):
+        words = [f"{rnd.choice('bcdfg')}{rnd.choice('aeiou')}{rnd.choice('lmnrs')}a" for _ in range(60)]
+        if i % 5 == 0:       # made-up insults share a stem, but hardly one of them occurs twice
+            words[7] = "zzvile" + "".join(rnd.choices("abcdefgh", k=4))
+        rows.append((i, " ".join(words), "x"))
+    rows += [(None, "bala cala dala", "x"), (900, None, "x"), (901, "", "x"), (902, "*** &&&", "x")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(400)],
+                                   "doc_id long, quality int, toxic int")
+    got = weaklabels.classify(df, labels).collect()
+    assert len(got) == len(rows)
+    kept = {r.doc_id: r.kept for r in got}
+    assert sum(kept[i] == (i % 5 > 0) for i in range(400, 600)) >= 190
+    assert not kept[900] and not kept[901]
+    assert weaklabels.classify(df.limit(0), labels).count() == 0
+
+
 def test_private_data_is_found_and_redacted(spark):
     text = "é mail a.b@c.org, 1.2.3.4 or 1.2.3.999, card 4111 1111 1111 1111, +1 (017) 555-7713"
     df = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
