@@ -155,26 +155,42 @@ class Scorer:
                          for w, b in zip(self.weights, self.bias)], 1)
 
 
-def _telling(of: np.ndarray, feature: np.ndarray, target: np.ndarray, kinds: int) -> np.ndarray:
+def _places(known: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Places in ``known`` (sorted) of those of ``found`` that it holds."""
+    at = np.searchsorted(known, found)
+    inside = at < len(known)
+    inside[inside] = known[at[inside]] == found[inside]
+    return at[inside].astype(np.int32)
+
+
+def _telling(of: np.ndarray, feature: np.ndarray, target: np.ndarray, kinds: int,
+             tried: int) -> np.ndarray:
     """Features whose share of faulty texts differs from the average by more than chance.
 
     The bound on the gain in log-likelihood lets about a hundred features pass by chance.
     """
     total, bad = np.bincount(feature, minlength=kinds), np.bincount(feature, target[of], kinds)
     mean = np.clip(target.mean(), 1e-6, 1 - 1e-6)
-    share = np.clip(bad / total, 1e-9, 1 - 1e-9)
+    share = np.clip(bad / np.maximum(total, 1), 1e-9, 1 - 1e-9)
     gain = bad * np.log(share / mean) + (total - bad) * np.log((1 - share) / (1 - mean))
-    return gain > max(3, np.log(kinds / 100))
+    return gain > max(3, np.log(tried / 100))
 
 
 def train(rows: list[tuple[np.ndarray, np.ndarray]], rounds: int = 300) -> Scorer:
     """Fit the scorer to (features, probability of each fault) by adaptive gradient steps."""
     if not rows:
         return Scorer(np.zeros(0, np.uint32), np.zeros((len(FAULTS), 0)), np.full(len(FAULTS), -2.0))
-    of = np.repeat(np.arange(len(rows)), [len(f) for f, _ in rows])
-    known, feature = np.unique(np.concatenate([f for f, _ in rows]), return_inverse=True)
+    every = np.concatenate([f for f, _ in rows])
+    every.sort()
+    first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+    tried = len(first)
+    # Most features occur once or twice, which tells nothing; they are left out early.
+    known = every[first[np.diff(first, append=len(every)) > 2]]
+    del every, first
+    common = [_places(known, f) for f, _ in rows]
+    of, feature = np.repeat(np.arange(len(rows)), [*map(len, common)]), np.concatenate(common)
     targets = np.array([t for _, t in rows])
-    telling = [_telling(of, feature, target, len(known)) for target in targets.T]
+    telling = [_telling(of, feature, target, len(known), tried) for target in targets.T]
     weights, bias = np.zeros((len(FAULTS), len(known))), np.full(len(FAULTS), -2.0)
     for k, target in enumerate(targets.T):
         use = telling[k][feature]
