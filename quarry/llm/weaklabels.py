@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.tables import stored
 from quarry.llm.votes import ABSTAIN, NO, YES, posteriors
 from quarry.llm.words import WordBatch, mix, word_batches
 
@@ -258,19 +259,39 @@ def fit(documents: DataFrame, labels: DataFrame | None = None, sample: int = SAM
 
     found = documents.select("doc_id", "text").mapInArrow(
         run, "votes binary, n long, buckets binary")
-    rows = found.groupBy("votes", "buckets").agg(F.sum("n").alias("n")).collect()
-    decode = {bytes(r.votes): tuple(np.frombuffer(r.votes, np.int8).tolist()) for r in rows}
-    counts = {decode[bytes(r.votes)]: r.n for r in rows if r.buckets is None}
+    rows = stored(found.groupBy("votes", "buckets").agg(F.sum("n").alias("n")), "labeller_votes")
+    counts = {_decoded(r.votes): r.n for r in
+              rows.where("buckets is null").select("votes", "n").collect()}
     belief = []
     for low, high, finds in ((0, 6, JUNK_FINDS), (6, 10, TOXIC_FINDS)):
         patterns: Counter = Counter()
         for v, n in counts.items():
             patterns[v[low:high]] += n
         belief.append((low, high, posteriors(patterns, finds=finds)))
-    examples = sorted((bytes(r.buckets), decode[bytes(r.votes)]) for r in rows
-                      if r.buckets is not None)
-    return train([(np.frombuffer(b, np.uint32), np.array([p[v[low:high]] for low, high, p in belief]))
-                  for b, v in examples])
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = sorted((b, v) for record in batches
+                          for v, b in zip(*(c.to_pylist() for c in record.columns)))
+        scorer = train([(np.frombuffer(b, np.uint32),
+                         np.array([p[_decoded(v)[low:high]] for low, high, p in belief]))
+                        for b, v in examples])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([part.tobytes()], pa.binary())
+             for part in (scorer.known, scorer.weights, scorer.bias)], names=["known", "weights", "bias"])
+
+    # The examples are a bounded sample, so one task can learn from them; the driver
+    # gets the few features that tell something.
+    learned = (rows.where("buckets is not null").select("votes", "buckets").coalesce(1)
+               .mapInArrow(learn, "known binary, weights binary, bias binary").first())
+    if learned is None:
+        return train([])
+    return Scorer(np.frombuffer(learned.known, np.uint32),
+                  np.frombuffer(learned.weights).reshape(len(FAULTS), -1),
+                  np.frombuffer(learned.bias))
+
+
+def _decoded(pattern: bytes) -> tuple[int, ...]:
+    return tuple(np.frombuffer(pattern, np.int8).tolist())
 
 
 def _pattern_rows(patterns: list, counts: list, buckets: list) -> pa.RecordBatch:
