@@ -1,14 +1,14 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-Every context has a restaurant: its customers are the words seen after it, its
-tables are dishes ordered from the parent restaurant, which all contexts share.  The
-parent's own parent spreads evenly over the vocabulary and one unknown word.  A
-context is a class of previous words, so a word's customers in all restaurants fit
-into one row, and rows are sampled side by side.
-
-Each sweep of the Gibbs sampler seats a word's customers anew, given the parent's
-probabilities and the restaurants' totals of the sweep before.  Random numbers
-come from hashes of the words: a task that runs again seats them alike.  The
+Every word has a restaurant for what follows it: its customers are the words seen
+there, its tables are dishes ordered from the parent restaurant, which all words
+share.  The parent's own parent spreads evenly over the vocabulary and one unknown
+word.  A row of the pairs table holds the customers of one dish in one restaurant.
+
+Each sweep of the Gibbs sampler seats these customers anew, given the parent's
+probabilities and the restaurants' tables of the sweep before.  A single customer
+always takes one table, so only pairs seen more than once are sampled.  Random
+numbers come from hashes of the words: a task that runs again seats them alike.  The
 predictive probabilities of the last sweeps are averaged.
 """
 
@@ -20,17 +20,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import stored
 from quarry.llm.words import WordBatch, mix, word_batches
 
-CONTEXTS = 8
 END = np.uint64(0x5DEECE66D1234567)     # the end of a text, counted as a word
 DISCOUNT, STRENGTH = 0.7, 20.0
 SWEEPS, BURN_IN = 4, 2
-COMMON_WORDS = 1 << 17                  # words whose row every task holds; others are joined
+COMMON_PAIRS = 1 << 17                  # pairs whose scores every task holds; others are joined
 
 
 def held_out(doc_id: int | None) -> bool:
@@ -39,7 +38,7 @@ def held_out(doc_id: int | None) -> bool:
 
 
 def _tokens(batch: WordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words with one end per text: their hashes, contexts and text numbers."""
+    """Words with one end per text: their hashes, those of the words before, and text numbers."""
     count = np.diff(batch.bounds)
     text = np.repeat(np.arange(batch.texts), count + 1)
     ends = np.cumsum(count + 1) - 1
@@ -47,33 +46,34 @@ def _tokens(batch: WordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inner = np.ones(len(text), bool)
     inner[ends] = False
     word[inner] = batch.hashes
-    before = np.concatenate([[END], word[:-1]])      # a text begins after an end
-    return word, (mix(before) % np.uint64(CONTEXTS)).astype(np.int64), text
+    return word, np.concatenate([[END], word[:-1]]), text      # a text begins after an end
+
 
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(mix(before) + word)
 
-def count_words(documents: DataFrame) -> DataFrame:
-    """Training words: hash and an array with their count in every context."""
+
+def count_pairs(documents: DataFrame) -> DataFrame:
+    """All pairs of neighbouring words: before, word, n (times in training texts) and uses (in all)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for record in batches:
             train = np.array([not held_out(i) for i in record.column(0).to_pylist()], bool)
-            words, contexts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for batch in word_batches(record.column(1)):
-                word, context, text = _tokens(batch)
+            for batch in word_batches(record.column(1), chunk_bytes=1 << 23):
+                word, before, text = _tokens(batch)
+                coded = pa.array(_pair(before, word)).dictionary_encode()
+                code, size = coded.indices.to_numpy(), len(coded.dictionary)
+                place = np.zeros(size, np.int64)
+                place[code] = np.arange(len(code))
                 mine = train[batch.first_row + text]
-                words.append(word[mine])
-                contexts.append(context[mine])
-            coded = pa.array(np.concatenate(words)).dictionary_encode()
-            size = len(coded.dictionary)
-            table = np.bincount(coded.indices.to_numpy() * CONTEXTS + np.concatenate(contexts),
-                                minlength=size * CONTEXTS).reshape(size, CONTEXTS)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(coded.dictionary.to_numpy().view(np.int64)),
-                 *(pa.array(table[:, k]) for k in range(CONTEXTS))],
-                names=["word", *(f"c{k}" for k in range(CONTEXTS))])
-    columns = [f"c{k}" for k in range(CONTEXTS)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(before[place].view(np.int64)), pa.array(word[place].view(np.int64)),
+                     pa.array(np.bincount(code[mine], minlength=size)),
+                     pa.array(np.bincount(code, minlength=size))],
+                    names=["before", "word", "n", "uses"])
     rows = documents.select("doc_id", "text").mapInArrow(
-        run, "word long, " + ", ".join(f"{c} long" for c in columns))
-    return stored(rows.groupBy("word").agg(*(F.sum(c).alias(c) for c in columns)), "words")
+        run, "before long, word long, n long, uses long")
+    return stored(rows.groupBy("before", "word").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")),
+                  "pairs")
 
 
 def seat(customers: np.ndarray, chance: np.ndarray, strength: np.ndarray, discount: float,
@@ -100,76 +100,114 @@ def seat(customers: np.ndarray, chance: np.ndarray, strength: np.ndarray, discou
     return tables
 
 
-def _sample(words: np.ndarray, counts: np.ndarray, totals: list[np.ndarray],
-            vocabulary: int) -> np.ndarray:
-    """Run one sweep for each entry of ``totals``, then one more; give all table counts.
+def _seat_pairs(before: np.ndarray, word: np.ndarray, n: np.ndarray, tables: np.ndarray,
+                chance: np.ndarray, sweep: int) -> np.ndarray:
+    """Tables of each pair in one sweep, given its restaurant's tables and its dish's chance before."""
+    return seat(n, chance, STRENGTH + DISCOUNT * tables, DISCOUNT,
+                mix(_pair(before, word) + np.uint64(sweep)))
+
+
+def _both_roles(dish: dict[str, Column], place: dict[str, Column]) -> Column:
+    """Two rows for a pair: one for its word as a dish, one for the word before as a restaurant."""
+    none = F.lit(0)
+    return F.inline(F.array(
+        F.struct(F.col("word").alias("word"), *(c.cast("double").alias(k) for k, c in dish.items()),
+                 *(none.cast("double").alias(k) for k in place)),
+        F.struct(F.col("before").alias("word"), *(none.cast("double").alias(k) for k in dish),
+                 *(c.cast("double").alias(k) for k, c in place.items()))))
 
-    Totals hold a sweep's customers and tables: of each context, then of the parent.
-    Returns (sweeps, words, contexts + 1); the last column is the parent's tables.
+
+def fit(pairs: DataFrame) -> tuple[DataFrame, list[float], int, int]:
+    """Sample all restaurants.
+
+    Returns the words (word, count, customers, and for the start and after each sweep k
+    the restaurant's tables t<k> and the parent's probability p<k>), the parent's
+    probability of an unknown word at the same points, the vocabulary size and the number
+    of training words.
     """
-    base = 1 / (vocabulary + 1)
-    chance = np.full(len(words), base)
-    all_tables = []
-    state = np.stack([counts.sum(0), np.maximum(1, counts.sum(0) // 4)])
-    for sweep in range(len(totals) + 1):
-        if sweep:
-            state = totals[sweep - 1]
-            parent = all_tables[-1][:, :CONTEXTS].sum(1)
-            chance = (np.maximum(parent - DISCOUNT * all_tables[-1][:, CONTEXTS], 0)
-                      + (STRENGTH + DISCOUNT * state[1, CONTEXTS]) * base) / (
-                STRENGTH + state[0, CONTEXTS])
-        weight = STRENGTH + DISCOUNT * state[1].astype(np.float64)
-        tables = np.zeros((len(words), CONTEXTS + 1))
-        for k in range(CONTEXTS):
-            tables[:, k] = seat(counts[:, k], chance, np.full(len(words), weight[k]), DISCOUNT,
-                                mix(words + np.uint64(sweep * 64 + k)))
-        top = weight[CONTEXTS] if sweep else STRENGTH
-        tables[:, CONTEXTS] = seat(tables[:, :CONTEXTS].sum(1), np.full(len(words), base),
-                                   np.full(len(words), top), DISCOUNT,
-                                   mix(words + np.uint64(sweep * 64 + 63)))
-        all_tables.append(tables)
-    return np.stack(all_tables)
-
-
-def fit(words: DataFrame) -> tuple[list[np.ndarray], int, int]:
-    """Totals of every sweep, the vocabulary size and the number of training words."""
-    sums = words.agg(F.count("*"), *(F.sum(f"c{k}") for k in range(CONTEXTS))).first()
-    vocabulary, customers = sums[0], np.array([s or 0 for s in sums[1:]], np.int64)
-    totals: list[np.ndarray] = []
-    for _ in range(SWEEPS):
-        def run(batches: Iterator[pa.RecordBatch], known=tuple(totals)) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(CONTEXTS + 1)
+    single = F.col("n") == 1
+    roles = _both_roles({"count": F.col("n"), "dish_singles": single},
+                        {"customers": F.col("n"), "singles": single})
+    names = ["count", "dish_singles", "customers", "singles"]
+    words = stored(pairs.where("n > 0").select(roles).groupBy("word").agg(
+        *(F.sum(c).alias(c) for c in names)), "words")
+    vocabulary, trained = words.agg(F.count("*"), F.sum("count")).first()
+    base, top = 1 / (vocabulary + 1), STRENGTH
+    unknown = [base]
+    words = words.withColumn("t0", F.greatest(F.lit(1.0), F.floor(F.col("customers") / 4))).withColumn(
+        "p0", F.lit(base))
+    repeated = pairs.where("n > 1").select("before", "word", "n")
+    for sweep in range(SWEEPS):
+        def seat_all(batches: Iterator[pa.RecordBatch], sweep=sweep) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                before, word, n, tables, chance = (batch.column(c).to_numpy() for c in (
+                    "before", "word", "n", "tables", "chance"))
+                own = _seat_pairs(before.view(np.uint64), word.view(np.uint64), n, tables, chance, sweep)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("before"), batch.column("word"), pa.array(own)],
+                    names=["before", "word", "own"])
+
+        def seat_parent(batches: Iterator[pa.RecordBatch], sweep=sweep, top=top) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                word, counts = _columns(batch)
-                total += _sample(word, counts, list(known), vocabulary)[-1].sum(0)
-            yield pa.RecordBatch.from_pydict({"place": np.arange(CONTEXTS + 1), "n": total})
-        tables = np.zeros(CONTEXTS + 1)
-        for row in words.mapInArrow(run, "place long, n double").groupBy("place").agg(
-                F.sum("n").alias("n")).collect():
-            tables[row.place] = row.n
-        totals.append(np.stack([np.append(customers, tables[:CONTEXTS].sum()), tables]))
-    return totals, vocabulary, int(customers.sum())
-
-
-def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return (batch.column(0).to_numpy().view(np.uint64),
-            np.stack([batch.column(k + 1).to_numpy() for k in range(CONTEXTS)], 1))
-
-
-def log_chances(words: np.ndarray, counts: np.ndarray, totals: list[np.ndarray],
-                vocabulary: int) -> np.ndarray:
-    """Log10 of each word's averaged predictive probability in every context."""
-    tables = _sample(words, counts, totals[:-1], vocabulary)
-    base, mean = 1 / (vocabulary + 1), np.zeros((len(words), CONTEXTS))
-    for sweep in range(BURN_IN, len(totals)):
-        (customers, all_tables), own = totals[sweep], tables[sweep]
-        parent = (np.maximum(own[:, :CONTEXTS].sum(1) - DISCOUNT * own[:, CONTEXTS], 0)
-                  + (STRENGTH + DISCOUNT * all_tables[CONTEXTS]) * base) / (
-            STRENGTH + customers[CONTEXTS])
-        mean += (np.maximum(counts - DISCOUNT * own[:, :CONTEXTS], 0)
-                 + (STRENGTH + DISCOUNT * all_tables[:CONTEXTS]) * parent[:, None]) / (
-            STRENGTH + customers[:CONTEXTS])
-    return np.log10(mean / (len(totals) - BURN_IN))
+                word, ordered = batch.column("word").to_numpy(), batch.column("ordered").to_numpy()
+                own = seat(ordered, np.full(len(word), base), np.full(len(word), top), DISCOUNT,
+                           mix(word.view(np.uint64) + np.uint64(sweep)))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own)],
+                                                 names=[*batch.schema.names, "parent"])
+
+        places = words.select(F.col("word").alias("before"), F.col(f"t{sweep}").alias("tables"))
+        dishes = words.select("word", F.col(f"p{sweep}").alias("chance"))
+        seated = (repeated.join(places, "before").join(dishes, "word")
+                  .select("before", "word", "n", "tables", "chance")
+                  .mapInArrow(seat_all, "before long, word long, own double"))
+        sums = seated.select(_both_roles({"more": F.col("own")}, {"taken": F.col("own")})).groupBy(
+            "word").agg(F.sum("more").alias("more"), F.sum("taken").alias("taken"))
+        merged = words.join(sums, "word", "left").select(
+            *words.columns, (F.col("singles") + F.coalesce("taken", F.lit(0.0))).alias(f"t{sweep + 1}"),
+            (F.col("dish_singles") + F.coalesce("more", F.lit(0.0))).alias("ordered"))
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in merged.schema)
+        words = stored(merged.mapInArrow(seat_parent, schema + ", parent double"), "sweep")
+        ordered, tables = (v or 0.0 for v in words.agg(F.sum("ordered"), F.sum("parent")).first())
+        top = STRENGTH + DISCOUNT * tables
+        unknown.append(top * base / (STRENGTH + ordered))
+        own = F.greatest(F.col("ordered") - DISCOUNT * F.col("parent"), F.lit(0.0))
+        words = words.withColumn(f"p{sweep + 1}", (own + top * base) / (STRENGTH + ordered)).drop(
+            "ordered", "parent")
+    return words, unknown, vocabulary, int(trained or 0)
+
+
+def pair_scores(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """Log10 probability of every pair's word: score after the word before, base by frequency.
+
+    Also returns the number of training words.
+    """
+    words, unknown, vocabulary, trained = fit(pairs)
+    floor = trained + 0.5 * (vocabulary + 1)
+    used = range(BURN_IN, SWEEPS + 1)
+    places = words.select(F.col("word").alias("before"), "customers", *(f"t{k}" for k in used))
+    dishes = words.select("word", "count", *(f"p{k}" for k in used))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            col = {c: batch.column(c).to_numpy() for c in batch.schema.names}
+            before, word, n = col["before"].view(np.uint64), col["word"].view(np.uint64), col["n"]
+            mean = np.zeros(len(n))
+            for k in range(BURN_IN, SWEEPS):
+                own = _seat_pairs(before, word, n, col[f"t{k}"], col[f"p{k}"], k)
+                mean += (np.maximum(n - DISCOUNT * own, 0) + (STRENGTH + DISCOUNT * col[f"t{k + 1}"])
+                         * col[f"p{k + 1}"]) / (STRENGTH + col["customers"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("before"), batch.column("word"), batch.column("uses"),
+                 pa.array((col["count"] > 0).astype(np.float64)),
+                 pa.array(np.log10((col["count"] + 0.5) / floor)),
+                 pa.array(np.log10(mean / (SWEEPS - BURN_IN)))],
+                names=["before", "word", "uses", "pair_known", "pair_base", "pair_score"])
+
+    blank = {"customers": 0.0, "count": 0.0, **{f"t{k}": 0.0 for k in used},
+             **{f"p{k}": unknown[k] for k in used}}
+    rows = pairs.join(places, "before", "left").join(dishes, "word", "left").fillna(blank)
+    return stored(rows.mapInArrow(run, "before long, word long, uses long, pair_known double, "
+                                       "pair_base double, pair_score double"), "pair_scores"), trained
 
 
 def score(documents: DataFrame) -> DataFrame:
@@ -180,77 +218,52 @@ def score(documents: DataFrame) -> DataFrame:
     of training.  A null text is empty and has its end only.  Repeated rows are
     scored one by one.
     """
-    words = count_words(documents)
-    totals, vocabulary, trained = fit(words)
-    names = [f"c{k}" for k in range(CONTEXTS)]
-    total = sum(F.col(c) for c in names)
-    top = words.orderBy(total.desc(), "word").limit(COMMON_WORDS).toArrow().sort_by("word")
-    common_words, common_counts = (np.zeros(0, np.uint64), np.zeros((0, CONTEXTS), np.int64))
-    if top.num_rows:
-        common_words, common_counts = _columns(top.combine_chunks().to_batches()[0])
-    unknown = log_chances(np.zeros(1, np.uint64), np.zeros((1, CONTEXTS), np.int64), totals,
-                          vocabulary)[0]
+    pairs, trained = pair_scores(count_pairs(documents))
+    top = pairs.orderBy(F.col("uses").desc(), "before", "word").limit(COMMON_PAIRS).toArrow()
+    columns = {c: top[c].to_numpy() for c in top.column_names}
+    codes = _pair(columns["before"].view(np.uint64), columns["word"].view(np.uint64))
+    order = np.argsort(codes)
     shared = documents.sparkSession.sparkContext.broadcast(
-        (common_words.view(np.int64), common_counts.sum(1),
-         log_chances(common_words, common_counts, totals, vocabulary)))
-    floor = trained + 0.5 * (vocabulary + 1)
+        (codes[order], [columns[c][order] for c in ("pair_base", "pair_score", "pair_known")]))
 
     def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per text with what the common words give, and one per other word."""
-        known, count, chance = shared.value
-        base = np.log10((count + 0.5) / floor)
+        """One row per text with what the common pairs give, and one per other pair."""
+        known, values = shared.value
         row_number = TaskContext.get().partitionId() << 36
         for record in batches:
             for batch in word_batches(record.column(1)):
-                word, context, text = _tokens(batch)
-                signed = word.view(np.int64)
-                at = np.minimum(np.searchsorted(known, signed), max(len(known) - 1, 0))
-                hit = known[at] == signed if len(known) else np.zeros(len(word), bool)
+                word, before, text = _tokens(batch)
+                code = _pair(before, word)
+                at = np.minimum(np.searchsorted(known, code), max(len(known) - 1, 0))
+                hit = known[at] == code if len(known) else np.zeros(len(word), bool)
                 n = batch.texts
                 rows = row_number + batch.first_row + np.arange(n)
-                own = [np.bincount(text[hit], v, n) for v in (
-                    base[at[hit]], chance[at[hit], context[hit]], np.ones(hit.sum()))]
+                own = [np.bincount(text[hit], v[at[hit]], n) for v in values]
                 other = ~hit
-                blank = np.zeros(other.sum())
+                blank = pa.nulls(int(other.sum()), pa.float64())
                 doc_id = record.column(0).slice(batch.first_row, n)
+                # Rows of texts get keys of their own, which spreads them over all tasks.
+                key = mix(rows.view(np.uint64))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.concatenate([rows, rows[text[other]]])),
                     pa.concat_arrays([doc_id, pa.nulls(len(blank), doc_id.type)]),
-                    pa.array(np.concatenate([np.bincount(text, minlength=n),
-                                             blank.astype(np.int64)])),
-                    # Rows of texts get keys of their own, which spreads them over all tasks.
-                    pa.array(np.concatenate([mix(rows.view(np.uint64)).view(np.int64),
-                                             signed[other]])),
-                    pa.array(np.concatenate([np.full(n, -1), context[other]]).astype(np.int32)),
-                    *(pa.array(np.concatenate([v, blank])) for v in own)],
-                    names=["row", "doc_id", "n_tokens", "word", "context", "base", "score", "known"])
+                    pa.concat_arrays([pa.array(np.bincount(text, minlength=n)),
+                                      pa.nulls(len(blank), pa.int64())]),
+                    pa.array(np.concatenate([key, before[other]]).view(np.int64)),
+                    pa.array(np.concatenate([key, word[other]]).view(np.int64)),
+                    *(pa.concat_arrays([pa.array(v, pa.float64()), blank]) for v in own)],
+                    names=["row", "doc_id", "n_tokens", "before", "word", "base", "score", "known"])
             row_number += record.num_rows
 
-    def word_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word, counts = _columns(batch)
-            chance = log_chances(word, counts, totals, vocabulary)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.log10((counts.sum(1) + 0.5) / floor)),
-                 pa.FixedSizeListArray.from_arrays(pa.array(chance.ravel()), CONTEXTS)
-                 .cast(pa.list_(pa.float64()))], names=["word", "word_base", "chances"])
-
     parts = documents.select("doc_id", "text").mapInArrow(
-        first_pass, "row long, doc_id long, n_tokens long, word long, context int, "
+        first_pass, "row long, doc_id long, n_tokens long, before long, word long, "
                     "base double, score double, known double")
-    joined = parts.join(words.mapInArrow(word_scores, "word long, word_base double, "
-                                                      "chances array<double>"), "word", "left")
-    of_text = F.col("context") < 0
-    missing = F.get(F.split(F.lit(",".join(map(repr, unknown.tolist()))), ",").cast("array<double>"),
-                    F.col("context"))
+    joined = parts.join(pairs.drop("uses"), ["before", "word"], "left")
     scored = joined.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.when(of_text, F.col("known")).otherwise(F.col("word_base").isNotNull().cast("double")))
-        .cast("long").alias("n_known"),
-        F.sum(F.when(of_text, F.col("base")).otherwise(
-            F.coalesce("word_base", F.lit(float(np.log10(0.5 / floor)))))).alias("base_score"),
-        F.sum(F.when(of_text, F.col("score")).otherwise(
-            F.coalesce(F.get("chances", F.col("context")), missing))).alias("score"))
+        F.sum(F.coalesce("known", "pair_known")).cast("long").alias("n_known"),
+        F.sum(F.coalesce("base", "pair_base")).alias("base_score"),
+        F.sum(F.coalesce("score", "pair_score")).alias("score"))
     out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     return scored.select("doc_id", out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(trained).cast("long").alias("train_tokens"), "base_score", "score")

@@ -180,3 +180,16 @@ def test_language_model_beats_word_frequencies(spark):
     assert len(got) == len(rows)
     out = [r for r in got if r.held_out]
     assert sum(r.score for r in out) > sum(r.base_score for r in out)
+
+
+def test_language_model_knows_each_previous_word(spark):
+    """With 200 words that each have one successor, a few shared contexts could not tell them apart."""
+    rows = []
+    for i in range(300):
+        chain = [i % 200]
+        for _ in range(40):
+            chain.append((chain[-1] * 7 + 3) % 200)
+        rows.append((i, " ".join(f"w{k}" for k in chain)))
+    out = [r for r in pitmanyor.score(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+           if r.held_out]
+    assert sum(r.score for r in out) / sum(r.n_tokens for r in out) > -1
