@@ -4,8 +4,10 @@ A filter is a direction; a vector passes it if their product exceeds a
 threshold.  Directions form a product code: one code word for each half of the
 dimensions, so that a few hundred code words stand for many thousand filters.
 A vector's filters are listed from the sorted products of its two halves,
-without trying them all.  Near vectors pass mostly the same filters, so pairs
-are compared within filters only, in double precision.
+without trying them all.  One fixed random rotation comes first: it spreads each
+vector evenly over both halves, even if most of its numbers are zero.  Near vectors
+pass mostly the same filters, so pairs are compared within filters only, in double
+precision.
 """
 
 from __future__ import annotations
@@ -29,18 +31,19 @@ class CapFilters:
 
     def __init__(self, width: int, seed: int = 11) -> None:
         rng = np.random.default_rng(seed)
-        self.cut = width // 2
-        self.codes = []
-        for size in (self.cut, width - self.cut):
+        cut = width // 2
+        turned, upper = np.linalg.qr(np.random.default_rng(seed + 1).standard_normal((width, width)))
+        turned *= np.where(np.diag(upper) < 0, -1, 1)      # makes every rotation equally likely
+        self.codes = []        # turned back, so that they apply to the vectors as they are
+        for size, half in ((cut, turned[:, :cut]), (width - cut, turned[:, cut:])):
             code = rng.standard_normal((CODE_WORDS, max(size, 1)))[:, :size]
             norm = np.sqrt((code ** 2).sum(1, keepdims=True))
-            self.codes.append(code / np.where(norm == 0, 1, norm) / np.sqrt(2))
+            self.codes.append(half @ (code / np.where(norm == 0, 1, norm) / np.sqrt(2)).T)
         self.threshold = DEVIATIONS / np.sqrt(width)
 
     def passed(self, units: np.ndarray) -> list[np.ndarray]:
         """Sorted filter numbers of each unit vector."""
-        head = units[:, :self.cut] @ self.codes[0].T
-        tail = units[:, self.cut:] @ self.codes[1].T
+        head, tail = units @ self.codes[0], units @ self.codes[1]
         order = np.argsort(-tail, axis=1)
         out = []
         for a, b, rank in zip(head, tail, order):

@@ -76,6 +76,23 @@ def test_vector_groups(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(1000, 1004))
 
 
+@pytest.mark.parametrize("used", [64, 32, 8])
+def test_vector_groups_find_links_of_padded_and_sparse_vectors(spark, used):
+    rng = np.random.default_rng(used)
+    base = rng.standard_normal((400, used))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    side = rng.standard_normal((400, used))
+    side -= (side * base).sum(1, keepdims=True) * base
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    near = 0.935 * base + math.sqrt(1 - 0.935 ** 2) * side
+    data = np.zeros((800, 64))
+    data[:, :used] = np.concatenate([base, near])
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(data)],
+                               "vec_id long, embedding array<double>, label int")
+    found = sum(r.n_links for r in vectors.vector_groups(df).collect())
+    assert found >= 0.95 * ((data @ data.T >= 0.93).sum() - len(data))
+
+
 def test_archives_round_trip_and_order(spark, tmp_out):
     html = ["x" * 200, "x" * 200, "short", "short", None, "é" * 60, "x" * 200]
     rows = [(i, f"http://h{i % 2}.Example.org/p{i % 3}", h) for i, h in enumerate(html)]
