@@ -3,7 +3,7 @@
 For each of two faults, junk and toxic language, some heuristic labellers vote on
 every document; people's labels, where a table of them is given, are one more
 labeller.  A label model turns vote patterns into probabilities, and these train a
-linear scorer over hashed words, word beginnings and style.  The scorer also finds what no
+linear scorer over hashed words, word beginnings, parts of long words and style.  The scorer also finds what no
 labeller knows, such as insults in languages without a word list.
 """
 
@@ -25,7 +25,8 @@ from quarry.llm.words import WordBatch, mix, word_batches
 FAULTS = ("junk", "toxic")
 SAMPLE = 16_000         # documents that train the scorer, at most
 PREFIXES = range(4, 9)  # bytes of a word's beginning that make a feature
-LONGEST = 12            # bytes; longer words are known by their beginnings only
+LONGEST = 12            # bytes; longer words are known by their beginnings and parts
+PART = 6                # bytes of a part: two Chinese, Japanese or Thai characters
 STEPS = 20              # levels of each style measure
 # Share of faulty documents that each labeller is expected to find; people come last.
 JUNK_FINDS = (0.3, 0.3, 0.3, 0.3, 0.3, 0.95)
@@ -37,6 +38,8 @@ INSULT_ADJECTIVES = "disgusting dumb idiotic pathetic repulsive stupid vile wort
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[c for c in range(128) if chr(c).isalpha()] + list(range(128, 256))] = True
+_FOLDED = np.arange(256, dtype=np.uint64)
+_FOLDED[:128] |= np.uint64(32)
 _UPPER = np.zeros(256, bool)
 _UPPER[ord("A"):ord("Z") + 1] = True
 _MARK = np.zeros(256, bool)
@@ -100,8 +103,9 @@ def features(batch: WordBatch, shares: np.ndarray,
              wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct features of each text, hashed to 32 bits: (text number, feature).
 
-    Features are words without the marks around them, their beginnings, and the level
-    of each style measure.  With ``wanted`` (sorted) only those features are returned.
+    Features are words without the marks around them, their beginnings, all parts of
+    long words, and the level of each style measure.  Text without spaces is one long
+    word.  With ``wanted`` (sorted) only those features are returned.
     """
     near = None
     if wanted is not None:               # a small table rules most features out at once
@@ -132,6 +136,16 @@ def features(batch: WordBatch, shares: np.ndarray,
         owner, start, size, code = owner[longer], start[longer], size[longer], code[longer]
         if k + 1 in PREFIXES:
             add(owner, code * np.uint64(2) + np.uint64(1))
+    # Words still left are long: a part begins at each of their characters.  An English
+    # part is the same feature as a word's beginning.
+    many = size - PART + 1
+    place = np.arange(many.sum()) + np.repeat(start - np.cumsum(many) + many, many)
+    begins = (batch.data[place] & 0xC0) != 0x80
+    owner, place = np.repeat(owner, many)[begins], place[begins]
+    code = np.ones(len(place), np.uint64)
+    for k in range(PART):
+        code = code * np.uint64(257) + _FOLDED[batch.data[place + k]]
+    add(owner, code * np.uint64(2) + np.uint64(1))
     level = np.clip(shares * STEPS, 0, STEPS).astype(np.uint64)
     for k in range(shares.shape[1]):
         add(np.arange(batch.texts), level[:, k] + np.uint64(1000 * (k + 1)))

@@ -176,6 +176,24 @@ def test_classifier_learns_word_beginnings_and_takes_odd_rows(spark):
     assert weaklabels.classify(df.limit(0), labels).count() == 0
 
 
+@pytest.mark.parametrize("letters, gap, insult", [
+    ([chr(0x4E00 + i) for i in range(300)], "", "\u9000\u9001"),
+    ([a + b + "la" for a in "bcdfghkm" for b in "aeiou"], ".", "zzvile")])
+def test_classifier_reads_text_without_spaces_to_its_end(spark, letters, gap, insult):
+    rnd = random.Random(5)
+    rows = []
+    for i in range(600):      # made-up text; every fifth row holds a made-up insult far from its start
+        parts = rnd.choices(letters, k=60)
+        if i % 5 == 0:
+            parts[rnd.randrange(20, 60)] = insult
+        rows.append((i, gap.join(parts)))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(400)],
+                                   "doc_id long, quality int, toxic int")
+    got = weaklabels.classify(df, labels).where("doc_id >= 400").collect()
+    assert sum(r.kept == (r.doc_id % 5 > 0) for r in got) >= 190
+
+
 def test_private_data_is_found_and_redacted(spark):
     text = "é mail a.b@c.org, 1.2.3.4 or 1.2.3.999, card 4111 1111 1111 1111, +1 (017) 555-7713"
     df = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
