@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import (archives, bpe, frames, jaccard, packing, pitmanyor, private, ratio,
-                        vectors, weaklabels)
+from quarry.llm import (archives, balltree, bpe, clusters, curriculum, frames, jaccard, packing,
+                        pitmanyor, private, ratio, vectors, weaklabels)
 from quarry.llm.tokens import tokenizer_file
 
 
@@ -68,3 +68,19 @@ def private_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language-model scores of all documents."""
     return pitmanyor.score(documents(spark, base_dir))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assign all embeddings to 16 centroids."""
+    return clusters.cluster_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mix all documents by source and tell when training uses each of them."""
+    return curriculum.mix_sources(documents(spark, base_dir))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents closest to each benchmark item by their words."""
+    return balltree.ranked_documents(documents(spark, base_dir),
+                                     spark.read.parquet(f"{base_dir}/benchmark.parquet"))
