@@ -17,8 +17,9 @@ from quarry.operators import basket as B
 from quarry.operators import itemcf
 from quarry.operators.topk import top_k_by_rows
 from quarry.sources import cleaning
+from quarry.sources.delimited import parse_delimited, read_lines
 from quarry.sources.sinks import overwrite_partitions, replace_table
-from quarry.sources.tables import read_table
+from quarry.sources.tables import SCHEMAS, read_table
 
 TOP_DAY = "2016-03-26"
 
@@ -53,6 +54,19 @@ def install_log_ingest_job(spark: SparkSession, base_dir: str, clean_path: str,
     replace_table(cleaning.install_log_quarantine(raw), quarantine_path)
 
 
+def install_log_text_import(spark: SparkSession, text_path: str,
+                            quarantine_path: str) -> DataFrame:
+    """Typed rows of an install log delivered as tab-separated text, unchanged and uncleaned.
+
+    Records that do not fit the log's columns, or lack a readable arrival time, go to
+    ``quarantine_path`` with their text and a reason; the folder is replaced.
+    """
+    rows, rejected = parse_delimited(read_lines(spark, text_path), SCHEMAS["install_log"],
+                                     required=("ingest_ts",))
+    replace_table(rejected, quarantine_path)
+    return rows
+
+
 def install_log_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row: installs, distinct users, distinct apps, distinct days."""
     return installs(spark, base_dir).agg(
