@@ -37,6 +37,20 @@ def confusion_counts(pred: DataFrame, label_col: str = "label",
                     F.count_if((p == 0) & (y == 1)).alias("fn"))
 
 
+def confusion_matrices(pred: DataFrame, predictions: dict[int, str], classes: int,
+                       label_col: str = "label") -> dict[tuple[int, int, int], int]:
+    """Rows per (model, label, predicted class) for several prediction columns, in one pass.
+
+    Labels and predictions are whole numbers from 0.  Cells without rows are there with 0.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("model"), F.col(c).cast("int").alias("p"))
+                                for i, c in predictions.items()])).alias("cell")
+    counts = (pred.select(F.col(label_col).cast("int").alias("label"), cells)
+              .groupBy("cell.model", "label", "cell.p").count().collect())   # at most one per cell
+    out = {(i, y, p): 0 for i in predictions for y in range(classes) for p in range(classes)}
+    return out | {(r.model, r.label, r.p): r["count"] for r in counts}
+
+
 def hard_metrics(counts: DataFrame) -> DataFrame:
     """Accuracy, precision, recall and areas under ROC and PR of hard 0/1 predictions.
 

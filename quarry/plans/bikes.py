@@ -12,6 +12,8 @@ Per-row work stays in built-in expressions inside whole-stage codegen.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import PCA, VectorAssembler
@@ -21,7 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import evaluate as E
+from quarry.operators.descent import Sampled, fit_linear_paths
+from quarry.session import scratch_path
 from quarry.sources.cleaning import first_failure, iso_day, split_valid
+from quarry.sources.labelled_text import read_labelled, write_labelled
 from quarry.sources.sinks import replace_table, write_csv, write_text_lines
 from quarry.sources.tables import read_table
 
@@ -234,8 +239,8 @@ def bike_demand_regression_job(spark: SparkSession, base_dir: str,
     return _fit_and_score(spark, base_dir, model_dir)
 
 
-def _grid_search(spark: SparkSession, base_dir: str, model_dir: str | None) -> DataFrame:
-    data = _vectors(spark, base_dir)
+def _search(data: DataFrame):
+    """Validation rmse of every grid point, and the best estimator of each model with its place."""
     train, valid = E.split_by_hash(data, ["instant"], SPLIT_SEED, 0.25)
     train, valid = train.cache(), valid.cache()
     grid = ([("linear_regression", f"regParam={r},elasticNetParam={m}", _linear(r, m))
@@ -250,12 +255,17 @@ def _grid_search(spark: SparkSession, base_dir: str, model_dir: str | None) -> D
             best[family] = len(rows) - 1
     for i in best.values():
         rows[i][3] = True
-    if model_dir is not None:
-        everything = train.unionByName(valid)
-        for family, i in best.items():
-            grid[i][2].fit(everything).write().overwrite().save(f"{model_dir}/{family}")
     train.unpersist()
     valid.unpersist()
+    return rows, {family: (grid[i][2], grid[i][1]) for family, i in best.items()}
+
+
+def _grid_search(spark: SparkSession, base_dir: str, model_dir: str | None) -> DataFrame:
+    data = _vectors(spark, base_dir)
+    rows, best = _search(data)
+    if model_dir is not None:
+        for family, (estimator, _) in best.items():
+            estimator.fit(data).write().overwrite().save(f"{model_dir}/{family}")
     return spark.createDataFrame([tuple(r) for r in rows],
                                  "model string, setting string, rmse double, best boolean")
 
@@ -270,6 +280,79 @@ def bike_regression_grid_job(spark: SparkSession, base_dir: str, model_dir: str)
     return _grid_search(spark, base_dir, model_dir)
 
 
+LATER_FROM = "2012-10-01"
+
+
+def bike_regression_errors_by_model(spark: SparkSession, base_dir: str, model_dir: str | None = None,
+                                    later_from: str = LATER_FROM) -> DataFrame:
+    """Errors of the grid's winners on later hours, which played no part in choosing them.
+
+    Settings are searched for and the winners fitted on the hours before ``later_from``; the
+    models are saved, reloaded and scored on all others.  ``baseline_rmse`` is the error of
+    predicting the earlier hours' mean.  Rows without a real day are left out.  Errors are null
+    without later hours; without at least one earlier hour on each side of the grid's split there
+    is nothing to fit, and no row.
+    """
+    model_dir = model_dir or scratch_path(spark, "bike-models")
+    hours = _hours(spark, base_dir).withColumn("day", iso_day("dteday"))
+    before, after = (hours.where(c) for c in (F.col("day") < later_from, F.col("day") >= later_from))
+    categories = category_values(before)
+    earlier, later = (one_hot_features(h, categories).select(
+        "instant", array_to_vector("features").alias("features"), "label").cache()
+        for h in (before, after))
+    if any(side.isEmpty() for side in E.split_by_hash(earlier, ["instant"], SPLIT_SEED, 0.25)):
+        return spark.createDataFrame([], LATER_ERRORS)
+    mean = earlier.agg(F.sum("label") / F.count("label")).first()[0]
+    baseline = E.regression_errors(later.withColumn("prediction", F.lit(mean))).first().rmse
+    rows, count = [], later.count()
+    for family, (estimator, setting) in _search(earlier)[1].items():
+        path = f"{model_dir}/{family}"
+        model = estimator.fit(earlier)
+        model.write().overwrite().save(path)
+        err = E.regression_errors(type(model).load(path).transform(later)).first()
+        rows.append((family, setting, count, err.mse, err.rmse, err.mae, err.rmsle, baseline))
+    earlier.unpersist()
+    later.unpersist()
+    return spark.createDataFrame(rows, LATER_ERRORS)
+
+
+LATER_ERRORS = ("model string, setting string, hours bigint, mse double, rmse double, mae double, "
+                "rmsle double, baseline_rmse double")
+
+BATCH_ITERATIONS = (100, 200, 500)
+BATCH_STEPS = (0.1, 0.5, 1.0)
+BATCH_SHARES = (1.0, 0.5)
+
+
+def bike_minibatch_regression(spark: SparkSession, base_dir: str,
+                              work_dir: str | None = None) -> DataFrame:
+    """Linear regression of hourly hires by gradient descent on random shares of the rows.
+
+    The one-of-k rows are written to ``work_dir`` as labelled text lines and read back (75 % to
+    train, the rest to validate, by a hash of the hour).  One row per number of iterations, step
+    and share, with the validation rmse; ``best`` marks the lowest, ties to the first.  The best
+    model is saved in ``work_dir``/model.
+    """
+    work_dir = work_dir or scratch_path(spark, "bike-minibatch")
+    sides = []
+    for name, side in zip(("train", "validation"), E.split_by_hash(
+            bike_one_hot_features(spark, base_dir), ["instant"], SPLIT_SEED, 0.25)):
+        write_labelled(side, f"{work_dir}/{name}")
+        sides.append(read_labelled(spark, f"{work_dir}/{name}")[0].cache())
+    grid = [(it, step, share) for it in BATCH_ITERATIONS for step in BATCH_STEPS
+            for share in BATCH_SHARES]
+    fitted = fit_linear_paths(*sides, [Sampled(t, b) for t in BATCH_STEPS for b in BATCH_SHARES],
+                              BATCH_ITERATIONS, SPLIT_SEED)
+    found = [fitted[Sampled(step, share), it] for it, step, share in grid]
+    best = min(range(len(grid)), key=lambda i: (math.inf if found[i][1] is None else found[i][1], i))
+    found[best][0].save(spark, f"{work_dir}/model")
+    for side in sides:
+        side.unpersist()
+    return spark.createDataFrame(
+        [(*point, rmse, i == best) for i, (point, (_, rmse)) in enumerate(zip(grid, found))],
+        "iterations int, step double, batch_fraction double, rmse double, best boolean")
+
+
 def pca_regression_by_k(spark: SparkSession, base_dir: str,
                         ks: tuple[int, ...] = (2, 3, 4, 5, 6, 7)) -> DataFrame:
     """Test rmse of linear regression on the first k principal components, per k.

@@ -4,14 +4,14 @@ classifiers trained on them; plus checks and bucketing of the tag table itself.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
-                                       LogisticRegressionModel, NaiveBayes)
+from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import evaluate as E
+from quarry.operators.descent import LinearModel, Penalised, count_hits, fit_logistic_paths
 from quarry.operators.features import indices_to_vector, sorted_index
 from quarry.operators.topk import drop_members, top_k_by_rows
 from quarry.plans.installs import installs
@@ -94,41 +94,85 @@ def _lr_settings():
         yield it, step, r
 
 
+def _label_split(spark: SparkSession, base_dir: str, day: str,
+                 seed: int) -> tuple[DataFrame, DataFrame]:
+    """Cached (features, label) rows of 60 % and 40 % of the tagged users, by a hash of uid."""
+    rows = user_install_features(spark, base_dir, day).select(
+        "uid", F.array(F.col("installs").cast("double"), F.col("apps").cast("double"))
+        .alias("features"), "label")
+    train, test = E.split_by_hash(rows, ["uid"], seed, 0.4)
+    return train.cache(), test.cache()
+
+
 def install_tag_logistic_regression(spark: SparkSession, base_dir: str,
                                     day: str = FEATURE_DAY, seed: int = SPLIT_SEED,
                                     model_path: str | None = None) -> DataFrame:
     """Logistic regression of the tag label on (installs, apps), one row per setting.
 
-    The split is a seeded hash of uid (60 % train).  ``pyspark.ml`` fits by
-    L-BFGS, which has no step size; the nominal step is reported with each row.
-    Precision and recall are of label 1 at probability threshold 0.5; the area
-    under ROC is computed from the probabilities.  With ``model_path`` the
-    default setting's model is saved there.
+    The split is a seeded hash of uid (60 % train).  All settings are fitted together by
+    gradient descent over all training rows; regularisation is an L2 penalty.  Precision and
+    recall are of label 1 at probability threshold 0.5; the area under ROC is computed from
+    the scores.  With ``model_path`` the default setting's model is saved there.
     """
-    rows = VectorAssembler(inputCols=["installs", "apps"], outputCol="features").transform(
-        user_install_features(spark, base_dir, day)
-        .withColumn("installs", F.col("installs").cast("double"))
-        .withColumn("apps", F.col("apps").cast("double"))
-        .withColumn("label", F.col("label").cast("double")))
-    train, test = E.split_by_hash(rows, ["uid"], seed, 0.4)
-    train = train.cache()
-    test = test.cache()
+    train, test = _label_split(spark, base_dir, day, seed)
+    settings = list(_lr_settings())
+    paths = {reg: Penalised(step, "l2", reg) for _, step, reg in settings}
+    fitted = fit_logistic_paths(train, list(paths.values()),
+                                tuple(sorted({it for it, _, _ in settings})))
+    models = [fitted[paths[reg], it] for it, _, reg in settings]
+    if model_path:
+        models[0].save(spark, model_path)
+        models[0] = LinearModel.load(spark, model_path)
     out = []
-    for i, (iters, step, reg) in enumerate(_lr_settings()):
-        model = LogisticRegression(maxIter=iters, regParam=reg, threshold=0.5,
-                                   standardization=True).fit(train)
-        if i == 0 and model_path:
-            model.write().overwrite().save(model_path)
-            model = LogisticRegressionModel.load(model_path)
-        pred = model.transform(test)
-        m = E.hard_metrics(E.confusion_counts(pred)).first()
-        auc = E.area_under_roc(pred)
-        out.append((iters, step, reg, m.tp + m.fp + m.tn + m.fn, m.precision, m.recall, auc))
+    for setting, model, (tp, fp, tn, fn) in zip(settings, models, count_hits(test, models)):
+        auc = E.area_under_roc(test.select("label", model.margin("features").alias("raw")),
+                               raw_col="raw")
+        out.append((*setting, tp + fp + tn + fn, tp / (tp + fp) if tp + fp else None,
+                    tp / (tp + fn) if tp + fn else None, auc))
+    train.unpersist()
+    test.unpersist()
     return spark.createDataFrame(out, "iterations int, step double, reg_param double, "
                                       "test_rows bigint, precision double, recall double, "
                                       "auc double")
 
 
+GRID_REGULARISATION = (0.001, 0.01, 0.1, 1.0, 10.0)
+GRID_ITERATIONS = (1, 5, 10, 50)
+GRID_PENALTIES = ("none", "l2", "l1")
+GRID_STEPS = (0.001, 0.01, 0.1, 1.0, 10.0)
+
+
+def install_tag_full_grid(spark: SparkSession, base_dir: str, day: str = FEATURE_DAY,
+                          seed: int = SPLIT_SEED) -> DataFrame:
+    """Logistic regression of the tag label on (installs, apps) for each point of a full grid.
+
+    One row per regularisation, number of iterations, penalty and step, with the confusion
+    counts of the test users.  ``precision`` is the share of users predicted right, null without
+    test users.  ``best`` marks the highest one, ties to the first in grid order.  The 300 points
+    lie on 55 paths of 50 iterations, since without a penalty its strength plays no part; all
+    paths advance together.
+    """
+    grid = [(reg, it, penalty, step) for reg in GRID_REGULARISATION for it in GRID_ITERATIONS
+            for penalty in GRID_PENALTIES for step in GRID_STEPS]
+    paths = [Penalised(step, penalty, 0.0 if penalty == "none" else reg)
+             for reg, _, penalty, step in grid]
+    train, test = _label_split(spark, base_dir, day, seed)
+    fitted = fit_logistic_paths(train, list(dict.fromkeys(paths)), GRID_ITERATIONS)
+    counts = dict(zip(fitted, count_hits(test, list(fitted.values()))))
+    train.unpersist()
+    test.unpersist()
+    rows = []
+    for path, point in zip(paths, grid):
+        tp, fp, tn, fn = counts[path, point[1]]
+        users = tp + fp + tn + fn
+        rows.append((*point, tp, fp, tn, fn, (tp + tn) / users if users else None))
+    best = max(range(len(rows)), key=lambda i: (rows[i][-1] or 0.0, -i))
+    return spark.createDataFrame(
+        [(*row, i == best) for i, row in enumerate(rows)],
+        "reg_param double, iterations int, updater string, step double, tp bigint, fp bigint, "
+        "tn bigint, fn bigint, precision double, best boolean")
+
+
 NB_TYPES = ("multinomial", "bernoulli")
 NB_LAMBDAS = (0.001, 0.01, 0.1, 1.0, 10.0)
 
@@ -216,6 +260,49 @@ def confusion_matrix(pred: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def _bucket_split(spark: SparkSession, base_dir: str, day: str,
+                  seed: int) -> tuple[DataFrame, DataFrame]:
+    """Cached (features, label) vectors of 60 % and 40 % of the users, by a hash of uid."""
+    counts = per_user_counts(installs(spark, base_dir, [day]))
+    rows = VectorAssembler(inputCols=["installs", "apps"], outputCol="features").transform(
+        counts.join(day_buckets(spark, base_dir, day), "uid")
+        .select("uid", F.col("installs").cast("double").alias("installs"),
+                F.col("apps").cast("double").alias("apps"), "label"))
+    train, test = E.split_by_hash(rows, ["uid"], seed, 0.4)
+    return train.cache(), test.cache()
+
+
+def _tree_settings():
+    return [(impurity, depth, bins) for impurity in TREE_IMPURITIES for depth in TREE_DEPTHS
+            for bins in TREE_BINS]
+
+
+def install_tag_confusion_matrix(spark: SparkSession, base_dir: str, day: str = FEATURE_DAY,
+                                 seed: int = SPLIT_SEED) -> DataFrame:
+    """Confusion matrix of each decision tree that predicts a user's three-way tag bucket.
+
+    One row per tree setting, label and prediction (0 to 2), with the number of test users, 0 if
+    there are none.  All trees predict in one pass over the test users.  Without training users
+    every prediction is 0.
+    """
+    train, test = _bucket_split(spark, base_dir, day, seed)
+    scored, settings = test.select("features", "label"), _tree_settings()
+    some = not train.isEmpty()
+    for i, (impurity, depth, bins) in enumerate(settings):
+        if some:
+            model = DecisionTreeClassifier(impurity=impurity, maxDepth=depth, maxBins=bins,
+                                           seed=seed, predictionCol=f"p{i}").fit(train)
+            scored = model.transform(scored).drop("rawPrediction", "probability")
+        else:
+            scored = scored.withColumn(f"p{i}", F.lit(0.0))
+    counts = E.confusion_matrices(scored, {i: f"p{i}" for i in range(len(settings))}, 3)
+    train.unpersist()
+    test.unpersist()
+    return spark.createDataFrame(
+        [(*settings[i], label, predicted, n) for (i, label, predicted), n in counts.items()],
+        "impurity string, max_depth int, max_bins int, label int, predicted int, users bigint")
+
+
 def install_tag_tree_sweep(spark: SparkSession, base_dir: str, day: str = FEATURE_DAY,
                            seed: int = SPLIT_SEED) -> DataFrame:
     """Decision trees predicting the user's three-way tag bucket from (installs, apps).
@@ -224,24 +311,16 @@ def install_tag_tree_sweep(spark: SparkSession, base_dir: str, day: str = FEATUR
     label-weighted precision and recall; the split is a seeded hash of uid
     (60 % train).
     """
-    counts = per_user_counts(installs(spark, base_dir, [day]))
-    rows = VectorAssembler(inputCols=["installs", "apps"], outputCol="features").transform(
-        counts.join(day_buckets(spark, base_dir, day), "uid")
-        .select("uid", F.col("installs").cast("double").alias("installs"),
-                F.col("apps").cast("double").alias("apps"), "label"))
-    train, test = E.split_by_hash(rows, ["uid"], seed, 0.4)
-    train, test = train.cache(), test.cache()
+    train, test = _bucket_split(spark, base_dir, day, seed)
     out = []
-    for impurity in TREE_IMPURITIES:
-        for depth in TREE_DEPTHS:
-            for bins in TREE_BINS:
-                model = DecisionTreeClassifier(impurity=impurity, maxDepth=depth, maxBins=bins,
-                                               seed=seed).fit(train)
-                pred = model.transform(test)
-                metric = {m: MulticlassClassificationEvaluator(metricName=m).evaluate(pred)
-                          for m in ("accuracy", "weightedPrecision", "weightedRecall")}
-                out.append((impurity, depth, bins, test.count(), metric["accuracy"],
-                            metric["weightedPrecision"], metric["weightedRecall"]))
+    for impurity, depth, bins in _tree_settings():
+        model = DecisionTreeClassifier(impurity=impurity, maxDepth=depth, maxBins=bins,
+                                       seed=seed).fit(train)
+        pred = model.transform(test)
+        metric = {m: MulticlassClassificationEvaluator(metricName=m).evaluate(pred)
+                  for m in ("accuracy", "weightedPrecision", "weightedRecall")}
+        out.append((impurity, depth, bins, test.count(), metric["accuracy"],
+                    metric["weightedPrecision"], metric["weightedRecall"]))
     train.unpersist()
     test.unpersist()
     return spark.createDataFrame(out, "impurity string, max_depth int, max_bins int, "

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import evaluate as E
-from quarry.operators.descent import fit_logistic_descent, margin
+from quarry.operators.descent import Penalised, fit_logistic_paths
 from quarry.operators.woe import WoeEncoder, WoeModel, information_value, woe_table
 from quarry.sources.cleaning import NUMBER_PATTERN
 from quarry.sources.tables import WEB_NUMERIC_COLUMNS, read_table
@@ -272,30 +272,25 @@ def web_page_classifiers_job(spark: SparkSession, base_dir: str, model_dir: str)
 def web_classifier_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test area under ROC of each swept setting, and a choice row per family.
 
-    The logistic sweeps use gradient descent on the standardised one-of-k
-    vectors (step 1.0 and 10 iterations unless swept; L2 only in its own
-    sweep); trees and naive Bayes use their ``pyspark.ml`` estimators.
+    The logistic sweeps are gradient descents on the one-of-k vectors, all fitted together
+    (step 1.0 and 10 iterations unless swept; L2 only in its own sweep); trees and naive
+    Bayes use their ``pyspark.ml`` estimators.
     """
-    data = _model_inputs(spark, base_dir)
-    scaler = StandardScaler(inputCol="cat_vector", outputCol="scaled", withMean=True,
-                            withStd=True).fit(data)
-    data = scaler.transform(data).withColumn("x", vector_to_array("scaled")).cache()
+    data = (_model_inputs(spark, base_dir)
+            .withColumn("categories", vector_to_array("cat_vector")).cache())
     train, test = E.split_by_hash(data, ["urlid"], SPLIT_SEED, 0.2)
     train, test = train.cache(), test.cache()
-    dim = len(data.first()["x"])
     rows: list[tuple[str, str, str, float]] = []
-
-    def descent_auc(iterations: int, step: float, l2: float) -> float:
-        w = fit_logistic_descent(train, "x", "label", dim, iterations, step, l2)
-        scored = test.select("label", margin(F.col("x"), w).alias("raw"))
-        return E.area_under_roc(scored, raw_col="raw")
-
-    for it in SWEEP_ITERATIONS:
-        rows.append(("logistic_regression", "iterations", str(it), descent_auc(it, 1.0, 0.0)))
-    for step in SWEEP_STEPS:
-        rows.append(("logistic_regression", "step", str(step), descent_auc(10, step, 0.0)))
-    for l2 in SWEEP_L2:
-        rows.append(("logistic_regression", "l2", str(l2), descent_auc(10, 1.0, l2)))
+    sweeps = ([("iterations", it, Penalised(1.0), it) for it in SWEEP_ITERATIONS]
+              + [("step", step, Penalised(step), 10) for step in SWEEP_STEPS]
+              + [("l2", l2, Penalised(1.0, "l2", l2), 10) for l2 in SWEEP_L2])
+    models = fit_logistic_paths(train.select(F.col("categories").alias("features"), "label"),
+                                list(dict.fromkeys(s for _, _, s, _ in sweeps)),
+                                tuple(sorted({it for *_, it in sweeps})))
+    for param, value, setting, it in sweeps:
+        scored = test.select("label", models[setting, it].margin("categories").alias("raw"))
+        rows.append(("logistic_regression", param, str(value),
+                     E.area_under_roc(scored, raw_col="raw")))
     for impurity in ("entropy", "gini"):
         for depth in SWEEP_DEPTHS:
             tree = DecisionTreeClassifier(featuresCol="features", maxDepth=depth,
