@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,3 +60,29 @@ def indices_to_vector(size: Column | int, indices: Column) -> Column:
 def one_of_k(value: Column, categories: list) -> list[Column]:
     """One indicator column (1.0 / 0.0) per category, all k kept."""
     return [F.when(value == F.lit(c), F.lit(1.0)).otherwise(F.lit(0.0)) for c in categories]
+
+
+def frequency_index(category_col: str, index_col: str) -> StringIndexer:
+    """Unfitted index of a text column by how often its values occur.
+
+    Fitted, it adds the value's rank from 0, most frequent first, ties in ascending order.  A
+    value that it has not seen, or null, stops the job.
+    """
+    return StringIndexer(inputCol=category_col, outputCol=index_col, handleInvalid="error",
+                         stringOrderType="frequencyDesc")
+
+
+def indicators(index: Column, fitted: StringIndexerModel) -> Column:
+    """1.0 at the position of the index and 0.0 elsewhere; the last category has no position."""
+    # Not OneHotEncoder, which refuses a column with a single category.
+    places = [F.when(index == i, F.lit(1.0)).otherwise(F.lit(0.0))
+              for i in range(len(fitted.labels) - 1)]
+    return F.array(*places).cast("array<double>")
+
+
+def fixed_codes(value: Column, codes: dict[str, int]) -> Column:
+    """The agreed code of each name; a name without one, or null, stops the job."""
+    out = F.raise_error(F.concat(F.lit("no code for "), F.coalesce(value, F.lit("null")))).cast("int")
+    for name, code in codes.items():
+        out = F.when(value == name, F.lit(code)).otherwise(out)
+    return out

@@ -16,7 +16,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        NaiveBayes)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StandardScaler, Word2Vec
+from pyspark.ml.feature import (HashingTF, RegexTokenizer, StandardScaler, StringIndexer,
+                                StringIndexerModel, Word2Vec)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators import evaluate as E
 from quarry.operators.descent import Penalised, fit_logistic_paths
+from quarry.operators.features import frequency_index, indicators
 from quarry.operators.woe import WoeEncoder, WoeModel, information_value, woe_table
+from quarry.session import scratch_path
 from quarry.sources.cleaning import NUMBER_PATTERN
 from quarry.sources.tables import WEB_NUMERIC_COLUMNS, read_table
 
@@ -213,6 +216,26 @@ def web_text_classifier_cv_job(spark: SparkSession, base_dir: str, model_path: s
     return _text_predictions(rows, PipelineModel.load(model_path)), metrics
 
 
+def web_category_frequency_vectors(spark: SparkSession, base_dir: str,
+                                   model_dir: str | None = None) -> DataFrame:
+    """Each page's category, its frequency rank and indicators without the last category.
+
+    ``model_dir`` gets the encoder before the fit (``/unfitted``) and after it (``/fitted``), both
+    reloaded before use.  The fitted one encodes other pages alike and stops at a new category.
+    """
+    model_dir = model_dir or scratch_path(spark, "category-encoder")
+    pages = _pages(spark, base_dir).select("urlid", unquote("alchemy_category").alias("category"))
+    if pages.isEmpty():
+        return spark.createDataFrame([], "urlid bigint, category string, idx int, vector array<double>")
+    frequency_index("category", "rank").write().overwrite().save(f"{model_dir}/unfitted")
+    fitted = StringIndexer.load(f"{model_dir}/unfitted").fit(pages)
+    fitted.write().overwrite().save(f"{model_dir}/fitted")
+    fitted = StringIndexerModel.load(f"{model_dir}/fitted")
+    return fitted.transform(pages).select(
+        "urlid", "category", F.col("rank").cast("int").alias("idx"),
+        indicators(F.col("rank"), fitted).alias("vector"))
+
+
 # ---------------------------------------------------------------- classifiers
 
 def _model_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -405,3 +428,13 @@ WOE_TRANSFORM_SQL = f"""with {_WOE}
 select p.urlid, {_UNQ.format('p.alchemy_category')} as category, wt.woe
 from web_pages p left join wt
   on wt.category is not distinct from {_UNQ.format('p.alchemy_category')}"""
+
+# Reference SQL (DuckDB): rank and indicators of each page's category.
+WEB_CATEGORY_FREQUENCY_VECTORS_SQL = f"""
+with p as (select urlid, {_UNQ.format('alchemy_category')} as category from web_pages),
+c as (select category, cast(row_number() over (order by count(*) desc, category) - 1 as integer) as idx
+      from p group by category),
+k as (select count(*) as n from c)
+select urlid, p.category, idx,
+       list_transform(range(0, k.n - 1), lambda x: case when x = idx then 1.0::double else 0.0::double end) as vector
+from p join c on c.category = p.category, k"""
