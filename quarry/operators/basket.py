@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.cooccurrence import pair_statistics
-from quarry.operators.topk import with_member_index
+from quarry.operators.topk import BROADCAST_MAX_K, with_member_index
 
 
 def round_up(ratio_num: Column, ratio_den: Column, places: int = 4) -> Column:
@@ -52,7 +52,7 @@ def member_prefs(events: DataFrame, top: DataFrame, user_col: str, item_col: str
 def named_pairs(stats: DataFrame, top: DataFrame, item_col: str, k: int) -> DataFrame:
     """Attach item names to (i, j) pair statistics through the top-k index."""
     names = top.select((F.col("rank") - 1).cast("int").alias("idx"), F.col(item_col))
-    small = F.broadcast(names) if k <= 1_000_000 else names
+    small = F.broadcast(names) if k <= BROADCAST_MAX_K else names
     return (stats
             .join(small.withColumnRenamed("idx", "i").withColumnRenamed(item_col, "item_i"), "i")
             .join(small.withColumnRenamed("idx", "j").withColumnRenamed(item_col, "item_j"), "j"))
@@ -68,11 +68,12 @@ def pair_support_confidence(prefs: DataFrame, top: DataFrame, user_col: str, ite
     """
     stats = pair_statistics(prefs, user_col, "idx", k)
     users = prefs.select(F.countDistinct(user_col)).scalar()
-    diag = stats.where("i = j").select(F.col("i").alias("d"), F.col("n").alias("nd"))
+    # Users per item come from the preferences, so that the pairs are added up only once.
+    per_item = prefs.groupBy("idx").agg(F.count(F.lit(1)).alias("users"))
+    small = F.broadcast(per_item) if k <= BROADCAST_MAX_K else per_item
     pairs = (named_pairs(stats.where("i <> j"), top, item_col, k)
              .where(F.col("item_i") < F.col("item_j"))
-             .join(F.broadcast(diag).withColumnRenamed("d", "i").withColumnRenamed("nd", "n_a"), "i")
-             .join(F.broadcast(diag).withColumnRenamed("d", "j").withColumnRenamed("nd", "n_b"), "j")
+             .join(small.toDF("i", "n_a"), "i").join(small.toDF("j", "n_b"), "j")
              .withColumn("n_users", users))
     out = pairs.select(
         F.col("item_i").alias("app_a"), F.col("item_j").alias("app_b"),

@@ -29,6 +29,14 @@ def top_k_by_rows(df: DataFrame, key_col: str, k: int, count_name: str = "n") ->
     return top_k(counts, key_col, count_name, k).select("rank", key_col, count_name)
 
 
+def pinned(top: DataFrame) -> DataFrame:
+    """A top-k table as fixed rows, so that its later uses don't count the keys again.
+
+    For the k rows of a top-k only: they pass through the Spark driver.
+    """
+    return top.sparkSession.createDataFrame(top.collect(), top.schema)
+
+
 def _small(df: DataFrame, k: int) -> DataFrame:
     return F.broadcast(df) if k <= BROADCAST_MAX_K else df
 

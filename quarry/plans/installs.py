@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import basket as B
 from quarry.operators import itemcf
-from quarry.operators.topk import top_k_by_rows
+from quarry.operators.topk import pinned, top_k_by_rows
 from quarry.sources import cleaning
 from quarry.sources.delimited import parse_delimited, read_lines
 from quarry.sources.sinks import overwrite_partitions, replace_table
@@ -94,8 +94,7 @@ def new_installs(spark: SparkSession, base_dir: str, day1: str = "2016-03-29",
 
 def _day_top(spark: SparkSession, base_dir: str, day: str, k: int):
     ev = installs(spark, base_dir, [day])
-    top = top_k_by_rows(ev, "app", k, "installs")
-    return ev, top
+    return ev, pinned(top_k_by_rows(ev, "app", k, "installs"))
 
 
 def top_apps_of_day(spark: SparkSession, base_dir: str, day: str = TOP_DAY,
@@ -155,7 +154,7 @@ def app_recommendations(spark: SparkSession, base_dir: str, day: str = TOP_DAY,
                         k: int = 100, n: int = 30) -> DataFrame:
     """The n best unseen top apps per user, scored by co-occurrence similarity."""
     prefs, top, sims = _day_similarity(spark, base_dir, day, k)
-    scores = itemcf.recommend(prefs, sims, "uid", "idx", sim_rows_bound=k * k)
+    scores = itemcf.recommend(prefs, sims, "uid", "idx", n, n_items=k)
     names = F.broadcast(top.select((F.col("rank") - 1).cast("int").alias("j"), "app"))
     ranked = itemcf.keep_top_n(scores.join(names, "j"), "uid", "app", n)
     return ranked.select("uid", "app", F.col("score").cast("double").alias("score"),

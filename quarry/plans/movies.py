@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quarry.operators import evaluate as E
 from quarry.operators import itemcf
 from quarry.operators.linalg import cosine_top_k
-from quarry.operators.topk import top_k, with_member_index
+from quarry.operators.topk import pinned, top_k, with_member_index
 from quarry.session import checkpoint_dir
 from quarry.sources.sinks import replace_table
 from quarry.sources.tables import read_table
@@ -138,7 +138,7 @@ def _selected_prefs(spark: SparkSession, base_dir: str, k: int):
     """Latest preferences of the k films with most raters, with the films' 0-based index."""
     prefs = latest_ratings(read_table(spark, base_dir, "ratings"))
     raters = prefs.groupBy("movie_id").agg(F.count(F.lit(1)).alias("raters"))
-    top = top_k(raters, "movie_id", "raters", k)
+    top = pinned(top_k(raters, "movie_id", "raters", k))
     return prefs, with_member_index(prefs, top, "movie_id", k), top
 
 
@@ -167,11 +167,10 @@ def movie_euclidean_similarity(spark: SparkSession, base_dir: str, k: int = 200)
     return _similarity(spark, base_dir, k, "euclidean")
 
 
-def _cf_scores(spark: SparkSession, base_dir: str, k: int) -> DataFrame:
+def _cf_scores(spark: SparkSession, base_dir: str, k: int, n: int | None = None) -> DataFrame:
     _, sel, top = _selected_prefs(spark, base_dir, k)
     sims = itemcf.item_similarity(sel, "user_id", "idx", k, "cosine", "rating")
-    scores = itemcf.recommend(sel, sims, "user_id", "idx", value_col="rating",
-                              sim_rows_bound=k * k)
+    scores = itemcf.recommend(sel, sims, "user_id", "idx", n, "rating", n_items=k)
     ids = F.broadcast(top.select((F.col("rank") - 1).cast("int").alias("j"), "movie_id"))
     return scores.join(ids, "j").select("user_id", "movie_id", "score")
 
@@ -179,7 +178,7 @@ def _cf_scores(spark: SparkSession, base_dir: str, k: int) -> DataFrame:
 def movie_cf_recommend_topn(spark: SparkSession, base_dir: str, k: int = 200,
                             n: int = 10) -> DataFrame:
     """The n best unrated films per viewer by item-based cosine scores."""
-    ranked = itemcf.keep_top_n(_cf_scores(spark, base_dir, k), "user_id", "movie_id", n)
+    ranked = itemcf.keep_top_n(_cf_scores(spark, base_dir, k, n), "user_id", "movie_id", n)
     return ranked.select("user_id", "movie_id", F.col("score").cast("double").alias("score"),
                          F.col("rank").cast("int").alias("rank"))
 
