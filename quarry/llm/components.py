@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import stored
+from quarry.llm.tables import Versions
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,8 +20,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``component`` is the smallest node that the links reach.  Links may repeat and
     point either way; a link of a node with itself or with null says nothing.
     """
-    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("u"),
-                                                F.least("a", "b").alias("v")).distinct(), "links")
+    rounds = Versions(links.sparkSession, "links")
+    edges = rounds.put(links.where("a <> b").select(F.greatest("a", "b").alias("u"),
+                                                F.least("a", "b").alias("v")).distinct())
     state = _state(edges)
     while True:
         both = edges.union(edges.select("v", "u")).toDF("x", "y")
@@ -33,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(low, "u").select(
             F.explode(F.array(F.struct("u", F.col("m").alias("v")),
                               F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
-        edges = stored(small.select("e.*").where("u <> v").distinct(), "links")
+        edges = rounds.put(small.select("e.*").where("u <> v").distinct())
         before, state = state, _state(edges)
         if state == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(

@@ -1,4 +1,4 @@
-"""Exact Jaccard join of documents on word n-grams, by pivots in metric space.
+"""Exact Jaccard join of documents on word n-grams, in metric space.
 
 Jaccard distance is a metric, so a pivot's distances bound all others.  Yet two
 unrelated documents are at distance 1 from each other and from every pivot.
@@ -8,19 +8,19 @@ Pivots can only tell near texts apart, so the join has two levels:
    from their sizes.  Cut the hash range into more than d parts: then x and y are
    equal in some part.  Documents that share a part's contents fall into one
    block; links never leave a block.
-2. *Regions.*  In a block, a pivot document is compared with all others.  Those
-   within the link radius join its region.  By the triangle inequality, a document
-   can only link with another one if their distances to the pivot differ by at
-   most the radius.  So only documents whose window reaches another region are
-   carried into the next, smaller join, which takes its own pivot.
+2. *Regions.*  Pivots cut a large block into Voronoi regions: each document belongs
+   to its nearest pivot.  By the triangle inequality, a document can only link into
+   another region if its distances to the two pivots differ by at most twice the link
+   radius; such documents are copied there.  What is far from all pivots forms a region
+   of its own.  Regions are joined in the same way until a task can hold them.
 
 Neither level loses a link.  Equal sets are merged first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Iterable, Iterator
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +31,14 @@ from quarry.llm.components import connected_components
 from quarry.llm.tables import stored
 from quarry.llm.words import mix, shingle_hashes, word_batches
 
-REGION_SHINGLES = 4_000_000      # a block above this is first reduced by Spark
-COMMON_SAMPLE = 24               # one document in so many is searched for common shingles
-COMMON_LIMIT = 500_000
+REGION_SHINGLES = 4_000_000      # a task joins regions up to this size at once
+COMMON_SHARE = 1 / 2000          # a shingle in more documents than this is common
+HELD_SHINGLES = 1 << 20
+FILTER_BITS = 1 << 26
+LEVELS = 16
+PIVOTS = 8
+NEAR = 0.5                       # documents beyond this distance from all pivots are far
+MEMBER = "block long, key long, team long, shingles binary"
 
 
 # -- shingle sets ---------------------------------------------------------------
@@ -69,13 +74,13 @@ def shingle_summaries(documents: DataFrame, size: int) -> DataFrame:
 
 @cache
 def size_classes(percent: int) -> list[tuple[int, int, int]]:
-    """Classes of set sizes: (least size, parts, parts that may be empty).
+    """Classes of set sizes: (least size, parts, parts that need not be compared).
 
     Partners of a set lie in its own class or a neighbouring one.
     """
     out, low = [], 1
     while low < 1 << 40:
-        high = max(low + 1, int(low * 104 / percent))
+        high = max(low + 1, low * 3 // 2)
         differ = 2 * (high - 1) * (100 - percent) // (100 + percent)
         spare = 2 + differ // 12 if differ else 0
         out.append((low, differ + 1 + spare, spare))
@@ -88,27 +93,40 @@ def _part_edges(parts: int) -> np.ndarray:
     return np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
 
 
-def part_signatures(shingles: np.ndarray, rare: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the contents of every part, for each class in which partners may be.
+def part_signatures(shingles: np.ndarray, percent: int, turn: int = 0,
+                    common: np.ndarray = np.zeros(0, np.uint64)) -> np.ndarray:
+    """Hashes of the contents of parts, for each class in which partners may be.
 
-    ``rare`` is the set without common shingles.  Leaving the same shingles out
-    everywhere can only make two sets more alike, so no link is lost.
+    Linked sets are equal in more parts than ``spare``.  So each set can leave out its ``spare``
+    smallest parts, which say least: one equal part remains that neither leaves out.  A set with
+    more empty parts than that is cut in another way as well, and so are all its partners whose
+    equal parts are empty.  The first cut does without the ``common`` shingles, which can only
+    make two sets more alike.  Another ``turn`` gives signatures independent of the first ones.
     """
-    classes = size_classes(percent)
-    lows = _class_lows(percent)
+    classes, lows = size_classes(percent), _class_lows(percent)
     own = int(np.searchsorted(lows, len(shingles), "right")) - 1
     wanted = [own]
-    if own + 1 < len(classes) and 100 * len(shingles) >= percent * classes[own + 1][0]:
+    if 100 * len(shingles) >= percent * classes[own + 1][0]:
         wanted.append(own + 1)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(rare)])
+    rare = shingles
+    if len(common):
+        rare = shingles[common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles]
     out = []
     for c in wanted:
         _, parts, spare = classes[c]
-        cuts = np.concatenate([[0], np.searchsorted(rare, _part_edges(parts)), [len(rare)]])
-        signs = sums[cuts[1:]] - sums[cuts[:-1]]
-        signs = mix(signs + np.arange(c << 32, (c << 32) + parts, dtype=np.uint64))
-        full = cuts[1:] > cuts[:-1]
-        out.append(signs[full] if parts - full.sum() <= spare else signs)
+        for level in range(turn * LEVELS, (turn + 1) * LEVELS):
+            cut = rare if level == 0 else np.sort(mix(shingles + np.uint64(level)))
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(cut)])
+            ends = np.concatenate([[0], np.searchsorted(cut, _part_edges(parts)), [len(cut)]])
+            signs = mix(sums[ends[1:]] - sums[ends[:-1]]
+                        + np.arange(parts, dtype=np.uint64) + np.uint64((c << 48) + (level << 32)))
+            sizes = np.diff(ends)
+            least = np.partition(sizes, spare)[spare]
+            out.append(signs[sizes >= max(least, 1)])
+            if least > 0:
+                break
+        else:
+            out.append(signs[sizes == 0])
     return np.concatenate(out)
 
 
@@ -117,81 +135,117 @@ def _class_lows(percent: int) -> np.ndarray:
     return np.array([c[0] for c in size_classes(percent)])
 
 
+def _signed(nodes: list[int], signatures: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """(sign, node) rows; of nodes here that share a signature, one speaks for all."""
+    if not nodes:
+        return
+    signatures = list(signatures)
+    sign = np.concatenate(signatures).view(np.int64)
+    node = np.repeat(np.array(nodes, np.int64), [len(s) for s in signatures])
+    order = np.lexsort((node, sign))
+    sign, node = sign[order], node[order]
+    first = np.concatenate([[True], sign[1:] != sign[:-1]])
+    head = node[np.maximum.accumulate(np.where(first, np.arange(len(node)), 0))]
+    pair = np.unique(np.stack([head[~first], node[~first]]), axis=1)
+    pair = pair[:, pair[0] != pair[1]]
+    # The others get a signature that they share with their speaker only.
+    pair_sign = mix(mix(pair[0].view(np.uint64)) + pair[1].view(np.uint64)).view(np.int64)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate([sign[first], pair_sign, pair_sign])),
+         pa.array(np.concatenate([node[first], pair[0], pair[1]]))], names=["sign", "node"])
+
+
+def _chained(signed: DataFrame) -> DataFrame:
+    """Links (a, b) between nodes next to each other under one signature."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_sign, last = None, 0
+        for batch in batches:
+            sign, node = (c.to_numpy() for c in batch.columns)
+            if len(sign) == 0:
+                continue
+            same = np.concatenate([[last_sign is not None and sign[0] == last_sign],
+                                   sign[1:] == sign[:-1]])
+            before = np.concatenate([[last], node[:-1]])
+            last_sign, last = sign[-1], node[-1]
+            links = np.unique(np.stack([before[same], node[same]]), axis=1)
+            links = links[:, links[0] != links[1]]
+            yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])],
+                                             names=["a", "b"])
+    return (signed.repartition("sign").sortWithinPartitions("sign", "node")
+            .mapInArrow(run, "a long, b long"))
+
+
+def _added(counts: tuple[np.ndarray, np.ndarray], new: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Counts with some more shingles; when there are too many, the rarest go."""
+    value, n = np.unique(np.concatenate(new), return_counts=True)
+    value, n = np.concatenate([counts[0], value]), np.concatenate([counts[1], n])
+    order = np.argsort(value, kind="stable")
+    value, n = value[order], n[order]
+    first = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
+    value, n = value[first], np.add.reduceat(n, first)
+    if len(n) > HELD_SHINGLES:
+        often = n > np.partition(n, -HELD_SHINGLES)[-HELD_SHINGLES]
+        value, n = value[often], n[often]
+    return value, n
+
+
 def common_shingles(documents: DataFrame, size: int) -> np.ndarray:
-    """Shingles of passages that many unlike documents share, from a sample.
+    """Shingles of passages that a notable share of all documents have in common.
 
-    They only make the blocks smaller; results are the same with any list.  Copies
-    of one text share their smallest shingle and so count once.
+    Each task reports what is frequent among its own documents.  Leaving these shingles out keeps
+    blocks small; links are the same with any list.  A document has a bounded number of words on
+    average, so only so many shingles can reach the share.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, waiting, texts = (np.zeros(0, np.uint64), np.zeros(0, np.int64)), [], 0
         for batch in batches:
-            sets = [s.view(np.int64) for _, s in _shingle_sets(batch.column(0), size) if len(s)]
-            if sets:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(sets)),
-                     pa.array(np.repeat([s[0] for s in sets], [len(s) for s in sets]))],
-                    names=["shingle", "text"])
-    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(COMMON_SAMPLE)) == 0)
-    found = (sample.select("text").mapInArrow(run, "shingle long, text long").distinct()
-             .groupBy("shingle").count().where("count >= 4")
-             .orderBy(F.desc("count"), "shingle").limit(COMMON_LIMIT).select("shingle"))
-    return np.sort(np.array([r[0] for r in found.collect()], np.int64).view(np.uint64))
+            for _, shingles in _shingle_sets(batch.column(0), size):
+                waiting.append(shingles)
+                texts += 1
+                if len(waiting) > 1000 and sum(map(len, waiting)) > HELD_SHINGLES:
+                    counts, waiting = _added(counts, waiting), []
+        if texts:
+            value, n = _added(counts, [*waiting, counts[0][:0]])
+            often = n >= max(2, texts * COMMON_SHARE / 2)
+            yield pa.RecordBatch.from_arrays([pa.array(value[often].view(np.int64)), pa.array(n[often])],
+                                             names=["shingle", "n"])
+    least = max(20, documents.count() * COMMON_SHARE / 2)
+    found = (documents.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle")
+             .agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("shingle").toPandas())
+    return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
 def block_links(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between hashes of sets that share the contents of a part."""
     common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, size))
 
-    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = common.value
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signs, keys, seen = [], [], set()
+            found = {}
             for _, shingles in _shingle_sets(batch.column(0), size):
-                if len(shingles) == 0 or (key := set_key(shingles)) in seen:
-                    continue
-                seen.add(key)
-                at = np.searchsorted(known, shingles)
-                rare = shingles
-                if len(known):
-                    rare = shingles[known[np.minimum(at, len(known) - 1)] != shingles]
-                signs.append(part_signatures(shingles, rare, percent))
-                keys.append(key)
-            if not keys:
-                continue
-            sign = np.concatenate(signs).view(np.int64)
-            key = np.repeat(np.array(keys, np.int64), [len(s) for s in signs])
-            # Of documents in this batch that share a signature, one speaks for all.
-            order = np.lexsort((key, sign))
-            sign, key = sign[order], key[order]
-            first = np.concatenate([[True], sign[1:] != sign[:-1]])
-            head = key[np.maximum.accumulate(np.where(first, np.arange(len(key)), 0))]
-            pair = np.unique(np.stack([head[~first], key[~first]]), axis=1)
-            pair = pair[:, pair[0] != pair[1]]
-            pair_sign = mix(mix(pair[0].view(np.uint64)) + pair[1].view(np.uint64)).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([sign[first], pair_sign])),
-                 pa.array(np.concatenate([key[first], pair[0]])),
-                 pa.array(np.concatenate([key[first], pair[1]]))], names=["sign", "a", "b"])
+                if len(shingles) and (key := set_key(shingles)) not in found:
+                    found[key] = part_signatures(shingles, percent, common=common.value)
+            yield from _signed(list(found), found.values())
+    return _chained(documents.select("text").mapInArrow(run, "sign long, node long"))
 
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_sign, last = None, 0
-        for batch in batches:
-            sign, a, b = (c.to_numpy() for c in batch.columns)
-            if len(sign) == 0:
-                continue
-            same = np.concatenate([[last_sign is not None and sign[0] == last_sign],
-                                   sign[1:] == sign[:-1]])
-            before = np.concatenate([[last], a[:-1]])
-            left = np.concatenate([before[same], a])
-            right = np.concatenate([a[same], b])
-            last_sign, last = sign[-1], a[-1]
-            links = np.unique(np.stack([left, right])[:, left != right], axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])],
-                                             names=["a", "b"])
 
-    signed = documents.select("text").mapInArrow(signatures, "sign long, a long, b long")
-    return (signed.repartition("sign").sortWithinPartitions("sign", "a")
-            .mapInArrow(chain, "a long, b long"))
+def split_blocks(members: DataFrame, percent: int, turn: int) -> DataFrame:
+    """The same members in smaller blocks: those that also share a part cut in another way.
+
+    Unlike documents that met by chance, or by a chain of others, part here.
+    """
+    members = members.withColumn("node", F.xxhash64("block", "key"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = mix(batch.column("block").to_numpy().view(np.uint64))
+            sets = (np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column("shingles"))
+            yield from _signed(batch.column("node").to_pylist(), [
+                mix(part_signatures(s, percent, turn) + block) for s, block in zip(sets, blocks)])
+    groups = connected_components(_chained(members.select("node", "block", "shingles").mapInArrow(
+        run, "sign long, node long")))
+    return members.join(groups, "node").select(F.col("component").alias("block"), "key", "team",
+                                               "shingles", "before")
 
 
 # -- regions ----------------------------------------------------------------------
@@ -237,70 +291,153 @@ def region_links(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> li
 
 
 def _links_in_blocks(members: DataFrame, percent: int) -> DataFrame:
-    """Links within blocks that fit into one task; members: block, key, joined, shingles."""
+    """Links within blocks that fit into one task."""
     def run(table: pa.Table) -> pa.Table:
         keys = table["key"].to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
-        joined = table["joined"].to_numpy()
-        links = region_links(sets, np.where(joined, len(keys), np.arange(len(keys))), percent)
-        ends = np.array(links, np.int64).reshape(-1, 2)
+        teams = np.unique(table["team"].to_numpy(), return_inverse=True)[1]
+        ends = np.array(region_links(sets, teams, percent), np.int64).reshape(-1, 2)
         return pa.table({"a": keys[ends[:, 0]], "b": keys[ends[:, 1]]})
     return members.groupBy("block").applyInArrow(run, "a long, b long")
 
 
-def _compare_with_pivots(members: DataFrame, percent: int) -> DataFrame:
-    """Add the distance of every member to its block's pivot: the first member not yet joined."""
-    pivots = members.where("not joined").groupBy("block").agg(
-        F.min_by(F.struct("key", "shingles"), "key").alias("pivot"))
+def distances(own: np.ndarray, flat: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Jaccard distance of one set to others that stand in a row."""
+    at = np.minimum(np.searchsorted(own, flat), len(own) - 1)
+    shared = np.add.reduceat((own[at] == flat).astype(np.int64), begins)
+    return 1 - shared / (sizes + len(own) - shared)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distance, linked = [], []
-            for x, y in zip(batch.column("shingles"), batch.column("pivot_shingles")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                union = len(x) + len(y) - shared
-                distance.append(1 - shared / union)
-                linked.append(100 * shared >= percent * union)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(distance), pa.array(linked)],
-                names=[*batch.schema.names[:5], "distance", "linked"])
-    return members.join(pivots, "block").select(
-        "block", "key", "joined", "shingles", F.col("pivot.key").alias("pivot"),
-        F.col("pivot.shingles").alias("pivot_shingles")).mapInArrow(
-        run, "block long, key long, joined boolean, shingles binary, pivot long, "
-             "distance double, linked boolean")
+
+def _laid_out(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+    sizes = np.array([len(s) for s in sets], np.int64)
+    return table["key"].to_numpy(), sets, np.concatenate(sets), np.cumsum(sizes) - sizes, sizes
+
+
+def _regions(percent: int, turn: int):
+    """Deal the members of a part of a block to the regions of the block's pivots."""
+    radius = 1 - percent / 100 + 1e-9
+
+    def run(members: pa.Table, candidates: pa.Table) -> pa.Table:
+        if members.num_rows == 0:
+            return MEMBERS_AT.empty_table()
+        pivots = []
+        if candidates.num_rows:
+            # Of candidates near each other the first one stays, in every part the same.
+            candidates = candidates.rename_columns([c[6:] for c in candidates.column_names])
+            keys, sets, flat, begins, sizes = _laid_out(candidates.sort_by("key"))
+            open_ = np.ones(len(keys), bool)
+            while open_.any():
+                i = int(open_.argmax())
+                pivots.append((keys[i], sets[i]))
+                open_ &= distances(sets[i], flat, begins, sizes) > NEAR
+                open_[i] = False
+        keys, _, flat, begins, sizes = _laid_out(members)
+        names = np.array([k for k, _ in pivots], np.int64)
+        far = np.array([distances(s, flat, begins, sizes) for _, s in pivots]).reshape(-1, len(keys))
+        least = far.min(0, initial=1.0)
+        # The home region of a near document, and those into which it may have links.
+        inside = far <= np.minimum(NEAR + radius, least + 2 * radius)
+        which, row = np.nonzero(inside & ~np.isin(keys, names))
+        alone = np.flatnonzero((least > NEAR) & ~np.isin(keys, names))
+        block = np.full(1, members["block"][0].as_py()).view(np.uint64)
+        region = mix(mix(block + np.uint64(turn)) + names.view(np.uint64)).view(np.int64)
+        rest = mix(block + np.uint64(turn)).view(np.int64)
+        linked = far[which, row] <= radius
+        rows = np.concatenate([row, alone])
+        team = members["team"].to_numpy()
+        taken = members.take(pa.array(rows))
+        return pa.Table.from_arrays(
+            [pa.array(np.concatenate([region[which], np.repeat(rest, len(alone))])), taken["key"],
+             pa.array(np.concatenate([np.where(linked, names[which], team[row]), team[alone]])),
+             taken["shingles"], taken["weight"],
+             pa.array(np.concatenate([names[which], np.zeros(len(alone), np.int64)]),
+                      mask=np.arange(len(rows)) >= len(row)),
+             pa.array(np.concatenate([far[which, row], np.ones(len(alone))])),
+             pa.array(np.concatenate([linked, np.zeros(len(alone), bool)]))], schema=MEMBERS_AT)
+    return run
+
+
+MEMBERS_AT = pa.schema([("block", pa.int64()), ("key", pa.int64()), ("team", pa.int64()),
+                        ("shingles", pa.binary()), ("before", pa.float64()),
+                        ("pivot", pa.int64()), ("distance", pa.float64()), ("linked", pa.bool_())])
+
+
+def _pieces(blocks: DataFrame, limit: int) -> DataFrame:
+    """Blocks as pieces of work that a task can hold: every two parts of a block are one."""
+    parts = F.ceil(4 * F.col("weight") / limit).cast("int")
+    return (blocks.withColumn("part", F.pmod(F.xxhash64("key"), parts).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+            .withColumn("block", F.xxhash64("block", F.least("part", "other"), F.greatest("part", "other")))
+            .select("block", "key", "team", "shingles"))
 
 
 def links_in_large_blocks(members: DataFrame, percent: int, limit: int) -> DataFrame:
-    """Reduce large blocks pivot by pivot until one task can finish them."""
-    found = None
-    first = True
+    """Cut large blocks into regions, again and again, until tasks can join them.
+
+    Where documents crowd together at distances just beyond the link radius, regions are hardly
+    smaller than their block.  Such a region is joined part by part.
+    """
+    radius, found, turn = 1 - percent / 100 + 1e-9, [], 0
+    members = members.withColumn("before", F.lit(float("inf")))
     while True:
-        compared = stored(_compare_with_pivots(members, percent), "pivots")
-        links = compared.where("linked and key <> pivot").select(F.col("key").alias("a"),
-                                                                 F.col("pivot").alias("b"))
-        found = links if found is None else found.union(links)
-        # Only what the first pivot gathers counts as joined: all of it is one group.
-        joined = F.col("linked") | F.col("joined") if first else F.col("joined")
-        rest = compared.where("key <> pivot").withColumn("joined", joined)
-        reach = rest.where("not joined").groupBy("block").agg(
-            (F.min("distance") - (1 - percent / 100 + 1e-9)).alias("low"),
-            (F.max("distance") + (1 - percent / 100 + 1e-9)).alias("high"))
-        members = stored(rest.join(reach, "block").where(
-            "not joined or distance between low and high").select(
-            "block", "key", "joined", "shingles"), "members")
-        weight = members.groupBy("block").agg(F.sum(F.length("shingles") / 8).alias("w"))
-        sized = members.join(weight, "block")
-        found = found.union(_links_in_blocks(sized.where(F.col("w") <= limit).drop("w"), percent))
-        members = sized.where(F.col("w") > limit).drop("w")
-        first = False
+        turn += 1
+        split = stored(split_blocks(members, percent, turn), "split")
+        weight = split.groupBy("block").agg(F.sum(F.length("shingles") / 8).alias("weight"),
+                                            F.count("*").alias("members"))
+        blocks = split.join(weight, "block")
+        crowded = F.col("weight") > F.col("before") / 2
+        found.append(_links_in_blocks(blocks.where(F.col("weight") <= limit), percent))
+        found.append(_links_in_blocks(
+            _pieces(blocks.where((F.col("weight") > limit) & crowded), limit), percent))
+        large = blocks.where((F.col("weight") > limit) & ~crowded)
+        # About so many members offer themselves as pivots, to every part of their block.
+        offered = F.pmod(F.xxhash64("key", F.lit(turn)), "members") < PIVOTS
+        parts = F.ceil(4 * F.col("weight") / limit).cast("int")
+        pivots = large.where(offered).select(
+            "block", "key", "shingles", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")).toDF(
+            "pivot_block", "pivot_key", "pivot_shingles", "pivot_part")
+        dealt = large.select("block", "key", "team", "shingles", "weight",
+                             F.pmod(F.xxhash64("key"), parts).cast("int").alias("part"))
+        regions = stored(dealt.groupBy("block", "part").cogroup(
+            pivots.groupBy("pivot_block", "pivot_part")).applyInArrow(
+            _regions(percent, turn), f"{MEMBER}, before double, pivot long, distance double, "
+                                     "linked boolean"), "regions")
+        found.append(regions.where("linked").select(F.col("key").alias("a"), F.col("pivot").alias("b")))
+        # What links with a region's pivot is connected: it only matters near other members.
+        others = regions.where("not linked").groupBy("block").agg(F.min("distance").alias("least"))
+        members = regions.join(others, "block").where(
+            ~F.col("linked") | (F.col("distance") >= F.col("least") - radius)).select(
+            "block", "key", "team", "shingles", "before")
         if members.isEmpty():
-            return found
+            return reduce(DataFrame.union, found)
 
 
 # -- the join ---------------------------------------------------------------------
 
+def rows_with_ids(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows whose doc_id may be among the wanted ones, picked where they lie.
+
+    A bit table of fixed size stands for the wanted ids.  It lets few others through as long as
+    there are fewer ids than bits, and loses none; so the join that follows moves few texts.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words = (wanted.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toPandas())
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["bits"]
+    shared = documents.sparkSession.sparkContext.broadcast(table.view(np.uint64))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = batch.column("bit").to_numpy().astype(np.uint64)
+            hit = shared.value[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)
+            yield batch.select(["doc_id", "text"]).filter(pa.array(hit == 1))
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text", bit.alias("bit")).mapInArrow(
+        run, f"doc_id {kind}, text string")
+
+
 def jaccard_groups(documents: DataFrame, size: int = 5, percent: int = 80,
                    region_shingles: int = REGION_SHINGLES) -> DataFrame:
     """Groups of documents connected by Jaccard similarity of at least ``percent`` / 100.
@@ -325,21 +462,21 @@ def jaccard_groups(documents: DataFrame, size: int = 5, percent: int = 80,
             found = [(row, s.tobytes()) for row, s in _shingle_sets(batch.column("text"), size)
                      if len(s) and set_key(s) == keys[row]]   # other texts may share the doc_id
             rows = pa.array([row for row, _ in found], pa.int64())
+            key = batch.column("key").take(rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("block").take(rows), batch.column("key").take(rows),
-                 pa.array(np.zeros(len(found), bool)), pa.array([s for _, s in found], pa.binary())],
-                names=["block", "key", "joined", "shingles"])
+                [batch.column("block").take(rows), key, key,
+                 pa.array([s for _, s in found], pa.binary())],
+                names=["block", "key", "team", "shingles"])
 
     weighted = stored(members.join(members.groupBy("block").agg(F.sum("n").alias("weight")),
                                    "block"), "blocks")
-    kind = "block long, key long, joined boolean, shingles binary"
-    texted = named.join(weighted, "doc_id")
+    texted = rows_with_ids(named, weighted).join(weighted, "doc_id")
     links = _links_in_blocks(texted.where(F.col("weight") <= region_shingles)
-                             .mapInArrow(shingles, kind), percent)
+                             .mapInArrow(shingles, MEMBER), percent)
     large = weighted.where(F.col("weight") > region_shingles)
     if not large.isEmpty():
         links = links.union(links_in_large_blocks(
-            stored(named.join(large, "doc_id").mapInArrow(shingles, kind), "members"),
+            stored(rows_with_ids(named, large).join(large, "doc_id").mapInArrow(shingles, MEMBER), "members"),
             percent, region_shingles))
     groups = connected_components(links)
     grouped = summaries.join(groups, F.col("key") == F.col("node"), "left").withColumn(

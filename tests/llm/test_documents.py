@@ -228,3 +228,32 @@ def test_language_model_knows_each_previous_word(spark):
     out = [r for r in pitmanyor.score(spark.createDataFrame(rows, "doc_id long, text string")).collect()
            if r.held_out]
     assert sum(r.score for r in out) / sum(r.n_tokens for r in out) > -1
+
+
+def test_large_blocks_are_cut_into_regions(spark):
+    """A third of the rows vary one text, others share half of it, thousands have nothing in common."""
+    rnd = random.Random(9)
+    base = [f"b{i}" for i in range(40)]
+    texts = []
+    for i in range(400):
+        copy = list(base)
+        for _ in range(rnd.randint(0, 8)):
+            copy[rnd.randrange(40)] = f"x{rnd.randrange(50)}"
+        texts.append(copy)
+    texts += [base[:20] + [f"h{i % 30}w{j}" for j in range(20)] for i in range(200)]
+    texts += [[f"u{i}w{j}" for j in range(30)] for i in range(600)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    got = jaccard.jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string"), 2, 80, 4000)
+    assert sorted(map(tuple, got.collect())) == brute_groups(rows, 2, 80)
+
+
+def test_unlike_documents_in_one_large_block(spark):
+    rng = np.random.default_rng(2)
+    sets = [np.sort(rng.integers(0, 1 << 63, 50, dtype=np.uint64)) for _ in range(3000)]
+    sets += [s.copy() for s in sets[:40]]
+    for s in sets[-40:]:
+        s[0] = 5
+    members = spark.createDataFrame([(1, i, i, bytearray(np.sort(s).tobytes())) for i, s in enumerate(sets)],
+                                    jaccard.MEMBER)
+    links = jaccard.links_in_large_blocks(members, 85, 20_000).collect()
+    assert {tuple(sorted(r)) for r in links} == {(i, 3000 + i) for i in range(40)}
