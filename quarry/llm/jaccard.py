@@ -33,7 +33,8 @@ from quarry.llm.words import mix, shingle_hashes, word_batches
 
 REGION_SHINGLES = 4_000_000      # a task joins regions up to this size at once
 COMMON_SHARE = 1 / 2000          # a shingle in more documents than this is common
-HELD_SHINGLES = 1 << 20
+HELD_SHINGLES = 1 << 19
+SIGNATURES_AT_ONCE = 1 << 18
 FILTER_BITS = 1 << 26
 LEVELS = 16
 PIVOTS = 8
@@ -82,7 +83,7 @@ def size_classes(percent: int) -> list[tuple[int, int, int]]:
     while low < 1 << 40:
         high = max(low + 1, low * 3 // 2)
         differ = 2 * (high - 1) * (100 - percent) // (100 + percent)
-        spare = 2 + differ // 12 if differ else 0
+        spare = 2 + differ // 3 if differ else 0
         out.append((low, differ + 1 + spare, spare))
         low = high
     return out
@@ -221,10 +222,14 @@ def block_links(documents: DataFrame, size: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {}
+            found, signs = {}, 0
             for _, shingles in _shingle_sets(batch.column(0), size):
                 if len(shingles) and (key := set_key(shingles)) not in found:
                     found[key] = part_signatures(shingles, percent, common=common.value)
+                    signs += len(found[key])
+                if signs > SIGNATURES_AT_ONCE:
+                    yield from _signed(list(found), found.values())
+                    found, signs = {}, 0
             yield from _signed(list(found), found.values())
     return _chained(documents.select("text").mapInArrow(run, "sign long, node long"))
 
@@ -470,13 +475,15 @@ def jaccard_groups(documents: DataFrame, size: int = 5, percent: int = 80,
 
     weighted = stored(members.join(members.groupBy("block").agg(F.sum("n").alias("weight")),
                                    "block"), "blocks")
-    texted = rows_with_ids(named, weighted).join(weighted, "doc_id")
+    # Stored, so that a task runs one Python worker at a time.
+    texts = stored(rows_with_ids(named, weighted), "texts")
+    texted = texts.join(weighted, "doc_id")
     links = _links_in_blocks(texted.where(F.col("weight") <= region_shingles)
                              .mapInArrow(shingles, MEMBER), percent)
     large = weighted.where(F.col("weight") > region_shingles)
     if not large.isEmpty():
         links = links.union(links_in_large_blocks(
-            stored(rows_with_ids(named, large).join(large, "doc_id").mapInArrow(shingles, MEMBER), "members"),
+            stored(texts.join(large, "doc_id").mapInArrow(shingles, MEMBER), "members"),
             percent, region_shingles))
     groups = connected_components(links)
     grouped = summaries.join(groups, F.col("key") == F.col("node"), "left").withColumn(
