@@ -81,9 +81,9 @@ def size_classes(percent: int) -> list[tuple[int, int, int]]:
     """
     out, low = [], 1
     while low < 1 << 40:
-        high = max(low + 1, low * 3 // 2)
+        high = max(low + 1, low * 101 // percent)
         differ = 2 * (high - 1) * (100 - percent) // (100 + percent)
-        spare = 2 + differ // 3 if differ else 0
+        spare = 2 + differ // 2 if differ else 0
         out.append((low, differ + 1 + spare, spare))
         low = high
     return out
@@ -392,10 +392,13 @@ def links_in_large_blocks(members: DataFrame, percent: int, limit: int) -> DataF
                                             F.count("*").alias("members"))
         blocks = split.join(weight, "block")
         crowded = F.col("weight") > F.col("before") / 2
-        found.append(_links_in_blocks(blocks.where(F.col("weight") <= limit), percent))
-        found.append(_links_in_blocks(
-            _pieces(blocks.where((F.col("weight") > limit) & crowded), limit), percent))
-        large = blocks.where((F.col("weight") > limit) & ~crowded)
+        # Each kind of work is stored on its own, so that no two of them share an executor's memory.
+        found.append(stored(_links_in_blocks(blocks.where(F.col("weight") <= limit), percent), "links"))
+        too_large = blocks.where(F.col("weight") > limit)
+        if too_large.isEmpty():
+            return reduce(DataFrame.union, found)
+        found.append(stored(_links_in_blocks(_pieces(too_large.where(crowded), limit), percent), "links"))
+        large = too_large.where(~crowded)
         # About so many members offer themselves as pivots, to every part of their block.
         offered = F.pmod(F.xxhash64("key", F.lit(turn)), "members") < PIVOTS
         parts = F.ceil(4 * F.col("weight") / limit).cast("int")
@@ -478,8 +481,8 @@ def jaccard_groups(documents: DataFrame, size: int = 5, percent: int = 80,
     # Stored, so that a task runs one Python worker at a time.
     texts = stored(rows_with_ids(named, weighted), "texts")
     texted = texts.join(weighted, "doc_id")
-    links = _links_in_blocks(texted.where(F.col("weight") <= region_shingles)
-                             .mapInArrow(shingles, MEMBER), percent)
+    links = stored(_links_in_blocks(texted.where(F.col("weight") <= region_shingles)
+                                    .mapInArrow(shingles, MEMBER), percent), "links")
     large = weighted.where(F.col("weight") > region_shingles)
     if not large.isEmpty():
         links = links.union(links_in_large_blocks(
