@@ -209,7 +209,7 @@ def approx_users_per_app(spark: SparkSession, base_dir: str, lg_k: int = 14) ->
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("uid", lg_k)).alias("approx_users")))
 
 
-_CLEAN_CTE = """
+CLEAN_INSTALLS_CTE = """
 c as (
   select distinct cast(upload_date as date) as install_day, uid, lower(trim(app)) as app, ingest_ts
   from install_log
@@ -229,20 +229,20 @@ select * from (
   from install_log) where reason is not null"""
 
 # Reference SQL (DuckDB): the clean install table.
-INSTALL_LOG_INGEST_SQL = f"with {_CLEAN_CTE} select install_day, uid, app, ingest_ts from c"
+INSTALL_LOG_INGEST_SQL = f"with {CLEAN_INSTALLS_CTE} select install_day, uid, app, ingest_ts from c"
 
 # Reference SQL (DuckDB): one-row overview of the clean install log.
-INSTALL_LOG_OVERVIEW_SQL = f"""with {_CLEAN_CTE}
+INSTALL_LOG_OVERVIEW_SQL = f"""with {CLEAN_INSTALLS_CTE}
 select count(*) as installs, count(distinct uid) as users, count(distinct app) as apps,
        count(distinct install_day) as days from c"""
 
 # Reference SQL (DuckDB): installs per day, busiest first.
-INSTALLS_BY_DATE_SQL = f"""with {_CLEAN_CTE}
+INSTALLS_BY_DATE_SQL = f"""with {CLEAN_INSTALLS_CTE}
 select install_day, count(*) as installs from c group by install_day
 order by installs desc, install_day"""
 
 # Reference SQL (DuckDB): apps new on 2016-03-30 compared with 2016-03-29, per user.
-NEW_INSTALLS_SQL = f"""with {_CLEAN_CTE},
+NEW_INSTALLS_SQL = f"""with {CLEAN_INSTALLS_CTE},
 d1 as (select distinct uid, app from c where install_day = date '2016-03-29'),
 n as (select uid, app, count(*) as r from c
       where install_day = date '2016-03-30'
@@ -261,11 +261,11 @@ p as (select distinct uid, app from c
       where install_day = date '{day}' and app in (select app from t))"""
 
 # Reference SQL (DuckDB): top 1000 apps of 2016-03-26.
-TOP_APPS_OF_DAY_SQL = f"""with {_CLEAN_CTE}, {_TOP_CTE.format(day=TOP_DAY, k=1000)}
+TOP_APPS_OF_DAY_SQL = f"""with {CLEAN_INSTALLS_CTE}, {_TOP_CTE.format(day=TOP_DAY, k=1000)}
 select rank, app, installs from t"""
 
 # Reference SQL (DuckDB): pair support and confidences among the top 1000 apps.
-APP_PAIR_SUPPORT_CONFIDENCE_SQL = f"""with {_CLEAN_CTE}, {_TOP_CTE.format(day=TOP_DAY, k=1000)},
+APP_PAIR_SUPPORT_CONFIDENCE_SQL = f"""with {CLEAN_INSTALLS_CTE}, {_TOP_CTE.format(day=TOP_DAY, k=1000)},
 nn as (select count(distinct uid) as n from p),
 ua as (select app, count(*) as u from p group by app),
 pr as (select x.app as a, y.app as b, count(*) as f from p x join p y
@@ -285,12 +285,12 @@ s as (select pr.i as app_i, pr.j as app_j, pr.f as cooccur_users,
       from pr join nu a on a.app = pr.i join nu b on b.app = pr.j)"""
 
 # Reference SQL (DuckDB): co-occurrence similarity among the top 100 apps.
-APP_COOCCURRENCE_SIMILARITY_SQL = f"""with {_CLEAN_CTE}, {_TOP_CTE.format(day=TOP_DAY, k=100)},
+APP_COOCCURRENCE_SIMILARITY_SQL = f"""with {CLEAN_INSTALLS_CTE}, {_TOP_CTE.format(day=TOP_DAY, k=100)},
 {_SIM_CTE}
 select app_i, app_j, cooccur_users, similarity from s"""
 
 # Reference SQL (DuckDB): 30 best unseen top apps per user.
-APP_RECOMMENDATIONS_SQL = f"""with {_CLEAN_CTE}, {_TOP_CTE.format(day=TOP_DAY, k=100)},
+APP_RECOMMENDATIONS_SQL = f"""with {CLEAN_INSTALLS_CTE}, {_TOP_CTE.format(day=TOP_DAY, k=100)},
 {_SIM_CTE},
 r as (select p.uid, s.app_j as app, sum(cast(s.similarity as decimal(38,15))) as score
       from p join s on s.app_i = p.app group by p.uid, s.app_j),
@@ -300,5 +300,5 @@ select uid, app, cast(score as double) as score, cast(rk as integer) as rank
 from k where rk <= 30"""
 
 # Reference SQL (DuckDB): exact distinct users per day and app (the estimate's target).
-APPROX_USERS_PER_APP_SQL = f"""with {_CLEAN_CTE}
+APPROX_USERS_PER_APP_SQL = f"""with {CLEAN_INSTALLS_CTE}
 select install_day, app, count(distinct uid) as approx_users from c group by install_day, app"""

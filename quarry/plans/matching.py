@@ -7,9 +7,11 @@ sends rows with unreadable values to a quarantine with a reason.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.components import connected_components
 from quarry.operators.stats import missing_aware_stats, stats_by_flag
 from quarry.sources.cleaning import NUMBER_PATTERN, first_failure, split_valid, strip_space
 from quarry.sources.sinks import replace_table
@@ -17,6 +19,8 @@ from quarry.sources.tables import MATCH_SCORE_COLUMNS, read_table
 
 THRESHOLD_COLUMNS = ["cmp_lname_c1", "cmp_bd", "cmp_bm", "cmp_by", "cmp_plz"]
 THRESHOLDS = (4.0, 2.0)
+AGREES = 0.9             # a field agrees from this score on
+RATE_BOUND = 1e-6        # learned rates stay this far from 0 and 1
 
 
 def _score(col: str) -> Column:
@@ -30,7 +34,7 @@ def _flag() -> Column:
 
 def checked_pairs(raw: DataFrame) -> DataFrame:
     """Raw rows with ``reason`` for the first unreadable value (null when readable)."""
-    checks = [((F.trim(F.col(c)) == "?") | F.trim(F.col(c)).rlike(NUMBER_PATTERN), f"bad_{c}")
+    checks = [((strip_space(c) == "?") | strip_space(c).rlike(NUMBER_PATTERN), f"bad_{c}")
               for c in MATCH_SCORE_COLUMNS]
     checks.append((_flag().isin("TRUE", "FALSE"), "bad_is_match"))
     return raw.withColumn("reason", first_failure(*checks))
@@ -74,10 +78,13 @@ def match_score_stats_by_flag(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.col("is_match"))
 
 
+def _summed_score() -> Column:
+    return sum((F.coalesce(F.col(c), F.lit(0.0)) for c in THRESHOLD_COLUMNS), F.lit(0.0))
+
+
 def match_score_threshold_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs per (threshold, flag) whose summed score (missing as 0) reaches the threshold."""
-    pairs = match_pairs_ingest(spark, base_dir)
-    score = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in THRESHOLD_COLUMNS), F.lit(0.0))
+    pairs, score = match_pairs_ingest(spark, base_dir), _summed_score()
     aggs, entries = [], []
     for i, t in enumerate(THRESHOLDS):
         for flag in (True, False):
@@ -88,6 +95,87 @@ def match_score_threshold_counts(spark: SparkSession, base_dir: str) -> DataFram
     return pairs.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
+def resolve_entities(pairs: DataFrame, least_score: float = THRESHOLDS[0]) -> DataFrame:
+    """One row per record: the smallest record of its entity and the entity's size.
+
+    Pairs whose summed score reaches ``least_score`` link their records, and chains of links
+    are followed to their end.  A record without a link is an entity of its own.
+    """
+    links = pairs.where(_summed_score() >= least_score).select(
+        F.col("id_1").alias("a"), F.col("id_2").alias("b"))
+    records = pairs.select(F.explode(F.array("id_1", "id_2")).alias("record_id")).distinct()
+    linked = connected_components(links).withColumnRenamed("node", "record_id")
+    named = records.join(linked, "record_id", "left").select(
+        "record_id", F.coalesce("component", "record_id").alias("entity_id"))
+    sizes = linked.groupBy(F.col("component").alias("entity_id")).agg(F.count(F.lit(1)).alias("records"))
+    return named.join(sizes, "entity_id", "left").select(
+        "record_id", "entity_id", F.coalesce("records", F.lit(1)).alias("records"))
+
+
+def match_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records resolved into entities by their strong matches."""
+    return resolve_entities(match_pairs_ingest(spark, base_dir))
+
+
+def learn_match_weights(pairs: DataFrame, rounds: int = 50) -> DataFrame:
+    """How strongly agreement on each field speaks for a match, learned without labels.
+
+    A row counts only by which fields agree, disagree or are missing.  With nine fields there
+    are at most 3^9 such patterns, so expectation-maximisation runs on their counts.
+    Columns: field, m and u (share of agreement among matches and others), weight (log2 of
+    m / u) and match_share.  No pairs give no rows.
+    """
+    fields = MATCH_SCORE_COLUMNS
+    agreement = [(F.col(c) >= AGREES).cast("int").alias(c) for c in fields]
+    found = pairs.select(*agreement).groupBy(*fields).count().orderBy(*fields).collect()
+    schema = "field string, m double, u double, weight double, match_share double"
+    if not found:
+        return pairs.sparkSession.createDataFrame([], schema)
+    count = np.array([r["count"] for r in found], float)
+    yes = np.array([[r[c] == 1 for c in fields] for r in found], float)
+    no = np.array([[r[c] == 0 for c in fields] for r in found], float)
+    share, m, u = 0.01, np.full(len(fields), 0.9), np.full(len(fields), 0.1)
+
+    def rate(weight: np.ndarray, old: np.ndarray) -> np.ndarray:
+        seen = weight @ (yes + no)
+        new = np.divide(weight @ yes, seen, out=old.copy(), where=seen > 0)
+        return np.clip(new, RATE_BOUND, 1 - RATE_BOUND)
+
+    for _ in range(rounds):
+        a = share * np.exp(yes @ np.log(m) + no @ np.log1p(-m))
+        b = (1 - share) * np.exp(yes @ np.log(u) + no @ np.log1p(-u))
+        match = a / (a + b)
+        share = float(np.clip(count @ match / count.sum(), RATE_BOUND, 1 - RATE_BOUND))
+        m, u = rate(count * match, m), rate(count * (1 - match), u)
+    rows = [(f, float(x), float(y), float(np.log2(x / y)), share) for f, x, y in zip(fields, m, u)]
+    return pairs.sparkSession.createDataFrame(rows, schema)
+
+
+def match_weights_unlabelled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Agreement weights of the comparison fields, learned from all candidate pairs."""
+    return learn_match_weights(match_pairs_ingest(spark, base_dir))
+
+
+def with_match_probability(pairs: DataFrame, weights: DataFrame) -> DataFrame:
+    """Pairs with the probability ``w`` that they match, by learned weights."""
+    learned = weights.collect()         # one row per field
+    share = learned[0].match_share if learned else 0.5
+    odds = F.lit(float(np.log(share / (1 - share))))
+    for r in learned:
+        agrees, score = float(np.log(r.m / r.u)), F.col(r.field)
+        differs = float(np.log((1 - r.m) / (1 - r.u)))
+        odds += F.when(score >= AGREES, agrees).when(score < AGREES, differs).otherwise(0.0)
+    return pairs.withColumn("w", 1 / (1 + F.exp(-odds)))
+
+
+def match_weights_job(spark: SparkSession, base_dir: str, scored_path: str) -> DataFrame:
+    """Learn the weights and write every pair with its match probability."""
+    pairs = match_pairs_ingest(spark, base_dir)
+    weights = learn_match_weights(pairs)
+    replace_table(with_match_probability(pairs, weights), scored_path)
+    return weights
+
+
 _PARSED_CTE = """
 p as (
   select id_1, id_2,

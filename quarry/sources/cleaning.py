@@ -53,6 +53,14 @@ def install_log_checked(raw: DataFrame) -> DataFrame:
     ))
 
 
+def valid_installs(raw: DataFrame) -> DataFrame:
+    """Valid install rows as (install_day, uid, app, ingest_ts), re-sent copies included."""
+    valid = raw.where(iso_day("upload_date").isNotNull()
+                      & (F.length(normalised_app("app")) > 0))
+    return valid.select(iso_day("upload_date").alias("install_day"), F.col("uid"),
+                        normalised_app("app").alias("app"), F.col("ingest_ts"))
+
+
 def clean_installs(raw: DataFrame) -> DataFrame:
     """Valid install rows as (install_day, uid, app, ingest_ts), re-sent copies once.
 
@@ -61,11 +69,7 @@ def clean_installs(raw: DataFrame) -> DataFrame:
     applied before its shuffle, and its key includes uid and the arrival time,
     so a popular app or a busy day does not concentrate in one task.
     """
-    valid = raw.where(iso_day("upload_date").isNotNull()
-                      & (F.length(normalised_app("app")) > 0))
-    return (valid.select(iso_day("upload_date").alias("install_day"), F.col("uid"),
-                         normalised_app("app").alias("app"), F.col("ingest_ts"))
-            .dropDuplicates(["install_day", "uid", "app", "ingest_ts"]))
+    return valid_installs(raw).dropDuplicates(["install_day", "uid", "app", "ingest_ts"])
 
 
 def install_log_quarantine(raw: DataFrame) -> DataFrame:
