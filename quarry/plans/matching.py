@@ -8,10 +8,15 @@ sends rows with unreadable values to a quarantine with a reason.
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.components import connected_components
+from quarry.operators.evaluate import hash_side
 from quarry.operators.stats import missing_aware_stats, stats_by_flag
 from quarry.sources.cleaning import NUMBER_PATTERN, first_failure, split_valid, strip_space
 from quarry.sources.sinks import replace_table
@@ -176,6 +181,72 @@ def match_weights_job(spark: SparkSession, base_dir: str, scored_path: str) -> D
     return weights
 
 
+def _held_out_pair() -> Column:
+    """One pair in five, the same on every run and for all repeats of the pair."""
+    return hash_side(["id_1", "id_2"], seed=17, test_fraction=0.2) == "test"
+
+
+def fit_match_classifier(pairs: DataFrame) -> PipelineModel | None:
+    """Logistic regression of ``is_match`` on the scores; None unless both outcomes occur.
+
+    A missing score counts as 0 and has an indicator of its own.  Rows that look alike are
+    merged into one weighted row first: the scores take few values, and many pairs share them.
+    """
+    merged = pairs.groupBy(*MATCH_SCORE_COLUMNS, "is_match").agg(
+        F.count(F.lit(1)).cast("double").alias("weight"))
+    if merged.select("is_match").distinct().count() < 2:
+        return None
+    filled = ", ".join(f"coalesce({c}, 0D) as {c}_value, cast({c} is null as double) as {c}_missing"
+                       for c in MATCH_SCORE_COLUMNS)
+    inputs = [f"{c}_{part}" for c in MATCH_SCORE_COLUMNS for part in ("value", "missing")]
+    stages = [SQLTransformer(statement=f"select *, {filled} from __THIS__"),
+              VectorAssembler(inputCols=inputs, outputCol="features"),
+              LogisticRegression(labelCol="label", weightCol="weight", regParam=1e-4, maxIter=100)]
+    return Pipeline(stages=stages).fit(merged.withColumn("label", F.col("is_match").cast("double")))
+
+
+def with_learned_probability(pairs: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Pairs with ``match_probability``; without a model it is the share of matches."""
+    if model is None:
+        share = pairs.agg(F.avg(F.col("is_match").cast("double"))).first()[0]
+        return pairs.withColumn("match_probability", F.lit(share).cast("double"))
+    chance = F.round(vector_to_array("probability")[1], 9)
+    return model.transform(pairs).select(*pairs.columns, chance.alias("match_probability"))
+
+
+def compare_match_models(scored: DataFrame) -> DataFrame:
+    """Confusion counts, precision and recall of the learned model and of the score threshold."""
+    verdicts = F.array(
+        F.struct(F.lit("learned").alias("model"), (F.col("match_probability") > 0.5).alias("says")),
+        F.struct(F.lit("threshold").alias("model"), (_summed_score() >= THRESHOLDS[0]).alias("says")))
+    models = scored.sparkSession.createDataFrame([("learned",), ("threshold",)], "model string")
+    said, match = F.col("says"), F.col("is_match")
+    counts = scored.select("is_match", F.inline(verdicts)).groupBy("model").agg(
+        F.count_if(said & match).alias("tp"), F.count_if(said & ~match).alias("fp"),
+        F.count_if(~said & ~match).alias("tn"), F.count_if(~said & match).alias("fn"))
+    return models.join(counts, "model", "left").fillna(0).select(
+        "*", F.try_divide("tp", F.col("tp") + F.col("fp")).alias("precision"),
+        F.try_divide("tp", F.col("tp") + F.col("fn")).alias("recall"))
+
+
+def match_pair_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learned matching against the fixed score threshold, on pairs held out of training."""
+    pairs = match_pairs_ingest(spark, base_dir)
+    model = fit_match_classifier(pairs.where(~_held_out_pair()))
+    return compare_match_models(with_learned_probability(pairs.where(_held_out_pair()), model))
+
+
+def match_pair_classifier_job(spark: SparkSession, base_dir: str, scored_path: str,
+                              model_path: str) -> DataFrame:
+    """Write the match probability of every pair and the fitted model, if there is one."""
+    pairs = match_pairs_ingest(spark, base_dir)
+    model = fit_match_classifier(pairs.where(~_held_out_pair()))
+    if model is not None:
+        model.write().overwrite().save(model_path)
+    replace_table(with_learned_probability(pairs, model), scored_path)
+    return compare_match_models(spark.read.parquet(scored_path).where(_held_out_pair()))
+
+
 _PARSED_CTE = """
 p as (
   select id_1, id_2,

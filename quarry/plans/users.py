@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -122,6 +129,81 @@ def tag_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce("apps_7d", F.lit(0)).alias("apps_7d"), "last_install_day")
 
 
+LEARN_FROM, PREDICT_FROM = date(2016, 3, 17), date(2016, 3, 24)
+RETURN_FEATURES = ["log_installs", "log_apps", "log_active_days", "log_recent", "idle_days", "known_days"]
+
+
+def users_before(events: DataFrame, cut_off: date) -> DataFrame:
+    """Users with an install before the cut-off day: features from that time, and ``returned``.
+
+    ``returned`` tells whether the user installs again within the seven days from the cut-off.
+    Users are counted by day and app first, which a very active user's rows come down to.
+    """
+    day, cut = F.col("install_day"), F.lit(cut_off)
+    before = day < cut
+    daily = events.where(day < F.lit(cut_off + timedelta(days=7))).groupBy("uid", "install_day", "app").agg(
+        F.count(F.lit(1)).alias("n"))
+
+    def log_of(c: Column) -> Column:
+        return F.log1p(F.coalesce(c, F.lit(0)).cast("double"))
+
+    return daily.groupBy("uid").agg(
+        log_of(F.sum(F.when(before, F.col("n")))).alias("log_installs"),
+        log_of(F.size(F.collect_set(F.when(before, F.xxhash64("app"))))).alias("log_apps"),
+        log_of(F.size(F.collect_set(F.when(before, day)))).alias("log_active_days"),
+        log_of(F.sum(F.when(before & (day >= F.date_sub(cut, 7)), F.col("n")))).alias("log_recent"),
+        F.datediff(cut, F.max(F.when(before, day))).cast("double").alias("idle_days"),
+        F.datediff(cut, F.min(F.when(before, day))).cast("double").alias("known_days"),
+        F.max(~before).alias("returned")).where("known_days is not null")
+
+
+def fit_return_model(users: DataFrame) -> PipelineModel | None:
+    """Logistic regression of ``returned``; None unless both outcomes occur."""
+    if users.select("returned").distinct().count() < 2:
+        return None
+    return Pipeline(stages=[VectorAssembler(inputCols=RETURN_FEATURES, outputCol="features"),
+                            LogisticRegression(labelCol="label", regParam=1e-3)]).fit(
+        users.withColumn("label", F.col("returned").cast("double")))
+
+
+def predict_returns(events: DataFrame, learn_from: date = LEARN_FROM, predict_from: date = PREDICT_FROM
+                    ) -> tuple[DataFrame, PipelineModel | None]:
+    """(uid, return_probability, returned) at the second day, by a model learned at the first.
+
+    If the first week knows one outcome only, every probability is its share of returns.
+    """
+    past, users = users_before(events, learn_from), users_before(events, predict_from)
+    model = fit_return_model(past)
+    if model is None:
+        share = past.agg(F.avg(F.col("returned").cast("double"))).first()[0]
+        scored = users.withColumn("return_probability", F.lit(share).cast("double"))
+    else:
+        scored = model.transform(users).withColumn(
+            "return_probability", F.round(vector_to_array("probability")[1], 9))
+    return scored.select("uid", "return_probability", "returned"), model
+
+
+def user_return_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each app user installs again within the coming week, learned from the weeks before."""
+    return predict_returns(installs(spark, base_dir))[0]
+
+
+def ranking_quality(scored: DataFrame, score: str = "return_probability") -> float:
+    """Area under the ROC curve of a score for ``returned``."""
+    return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="label").evaluate(
+        scored.withColumn("label", F.col("returned").cast("double")))
+
+
+def user_return_prediction_job(spark: SparkSession, base_dir: str, table_path: str,
+                               model_path: str) -> float:
+    """Write predictions and the model, if there is one; report the area under ROC."""
+    scored, model = predict_returns(installs(spark, base_dir))
+    if model is not None:
+        model.write().overwrite().save(model_path)
+    replace_table(scored, table_path)
+    return ranking_quality(spark.read.parquet(table_path))
+
+
 # Reference SQL (DuckDB): users of each first day who install again on later days.
 INSTALL_RETENTION_SQL = f"""with {CLEAN_INSTALLS_CTE},
 f as (select uid, min(install_day) as cohort_day from c group by uid),

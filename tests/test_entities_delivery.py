@@ -94,3 +94,18 @@ def test_delivery_profile_covers_all_columns(spark):
     got = delivery.raw_data_profile(spark, base).collect()
     assert len(got) == sum(len(spark.read.parquet(f"{base}/{t}.parquet").columns) for t in delivery.RAW_TABLES)
     assert all(r.distinct_values <= r.rows - r.nulls >= r.top_count for r in got)
+
+
+def test_learned_matching_beside_the_threshold(spark, tmp_out):
+    base = data_dir("sf0.01")
+    rows = {r.model: r for r in M.match_pair_classifier_job(
+        spark, base, f"{tmp_out}/scored", f"{tmp_out}/model").collect()}
+    learned, fixed = rows["learned"], rows["threshold"]
+    assert learned.tp + learned.fn == fixed.tp + fixed.fn > 0
+    assert learned.fp + learned.tn == fixed.fp + fixed.tn > 0
+    assert min(learned.precision, learned.recall) >= 0.8
+    assert sorted(M.match_pair_classifier(spark, base).collect()) == sorted(rows.values())
+    assert spark.read.parquet(f"{tmp_out}/scored").count() == M.match_pairs_ingest(spark, base).count()
+    one_kind = M.match_pairs_ingest(spark, base).where("not is_match")
+    assert M.fit_match_classifier(one_kind) is None
+    assert M.compare_match_models(M.with_learned_probability(one_kind.limit(0), None)).count() == 2

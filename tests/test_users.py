@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from quarry.operators.ranks import share_score
 from quarry.plans import users as U
@@ -33,3 +37,26 @@ def test_overview_table_is_replaced(spark, tmp_out):
     base = data_dir("sf0.001")
     first = U.user_overview_job(spark, base, f"{tmp_out}/overview").count()
     assert U.user_overview_job(spark, base, f"{tmp_out}/overview").count() == first > 0
+
+
+def test_return_prediction_ranks_users_and_ignores_the_future(spark, tmp_out):
+    base = data_dir("sf0.01")
+    quality = U.user_return_prediction_job(spark, base, f"{tmp_out}/rows", f"{tmp_out}/model")
+    events = U.installs(spark, base)
+    users = U.users_before(events, U.PREDICT_FROM)
+    assert quality >= U.ranking_quality(users, "log_installs") - 0.02
+    saved = {r.uid: r.return_probability for r in spark.read.parquet(f"{tmp_out}/rows").collect()}
+    past = U.predict_returns(events.where(F.col("install_day") < F.lit(U.PREDICT_FROM)))[0].collect()
+    assert {r.uid: r.return_probability for r in past} == saved and not any(r.returned for r in past)
+    again = PipelineModel.load(f"{tmp_out}/model").transform(users).count()
+    assert again == len(saved) == events.where(F.col("install_day") < F.lit(U.PREDICT_FROM)).select(
+        "uid").distinct().count()
+
+
+def test_return_prediction_with_one_outcome_or_no_users(spark):
+    schema = "uid string, install_day date, app string"
+    events = spark.createDataFrame([("a", date(2016, 3, 1), "x"), ("b", date(2016, 3, 20), "x")], schema)
+    got = {r.uid: (r.return_probability, r.returned) for r in U.predict_returns(events)[0].collect()}
+    assert got == {"a": (0.0, False), "b": (0.0, False)}
+    late = events.where("uid = 'b'")
+    assert [r.return_probability for r in U.predict_returns(late)[0].collect()] == [None]
