@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import file_system, stored
+from quarry.llm.tables import stored
 from quarry.session import scratch_path
+from quarry.sources.versions import file_system
 
 LEAST_REVISIT_BYTES = 100
 INDEX = ("url_key string, captured_at string, page_id long, file string, offset long, "

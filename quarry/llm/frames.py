@@ -27,9 +27,10 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import file_system, stored
+from quarry.llm.tables import stored
 from quarry.llm.tokens import shared_encoder
 from quarry.session import scratch_path
+from quarry.sources.versions import file_system
 
 SEEK_TABLE_MAGIC, SEEK_FOOTER_MAGIC, DIRECTORY_MAGIC = 0x184D2A5E, 0x8F92EAB1, 0x184D2A50
 NO_ID = -(1 << 63)     # stands for a missing document id, which sorts first

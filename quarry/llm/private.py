@@ -29,17 +29,19 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Most candidates test their first character before what precedes it, which rules out most places.
 FOUND = "\x01"      # stands for each character of a span that is already found
 CANDIDATES = {
     "secret": r"(?<![A-Za-z0-9+/_\x01-])[A-Za-z0-9+/_-]{16,}+(?!\x01)",
     "number": r"(?<![0-9.,/\x01-])\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,18}+(?![0-9\x01])",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "address": r"(?<![0-9.,])[0-9]{1,5}\x20(?:[A-Z][a-z]{1,20}\x20){1,3}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln"
-               r"|Drive|Boulevard|Blvd|Court|Square)\b|\b[A-Z][a-z\u00DF-\u00FF]{2,30}(?:stra\u00DFe|strasse"
+    "iban": r"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "address": r"[0-9](?<![0-9.,][0-9])[0-9]{0,4}\x20(?:[A-Z][a-z]{1,20}\x20){1,3}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln"
+               r"|Drive|Boulevard|Blvd|Court|Square)\b|[A-Z](?<![A-Za-z][A-Z])[a-z\u00DF-\u00FF]{2,30}(?:stra\u00DFe|strasse"
                r"|str\.|gasse|allee)\x20[0-9]{1,4}\b",
-    "birth": r"(?<![0-9./-])(?:[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2}"
-             r"|(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2})(?![0-9/-])",
-    "device": r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){5,7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])",
+    "birth": r"[0-9](?<![0-9./-][0-9])(?:[0-9]?[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2}"
+             r"|(?:(?<=1)9|(?<=2)0)[0-9]{2}-[0-9]{2}-[0-9]{2})(?![0-9/-])",
+    "device": r"[0-9A-Fa-f](?<![0-9A-Fa-f:][0-9A-Fa-f])[0-9A-Fa-f]{0,3}:(?:[0-9A-Fa-f]{1,4}:){4,6}"
+              r"[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])",
 }
 CLUES = {
     "secret": "token|secret|passw|pwd|api.?key|access.?key|credential|bearer|auth",

@@ -1,9 +1,8 @@
-"""Small helpers of the corpus operators: stored intermediate tables and shared files."""
+"""Stored intermediate tables of the corpus operators."""
 
 from __future__ import annotations
 
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from quarry.session import scratch_path
 
@@ -17,30 +16,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-class Versions:
-    """A table that each round of a loop writes anew.
-
-    Once a version is stored, the one before it has served its purpose and is deleted,
-    so disk use does not grow with the number of rounds.
-    """
-
-    def __init__(self, spark: SparkSession, name: str) -> None:
-        self.spark, self.name, self.path = spark, name, None
-
-    def put(self, df: DataFrame) -> DataFrame:
-        path = scratch_path(self.spark, self.name)
-        df.write.parquet(path)
-        if self.path:
-            system, inner = file_system(self.path)
-            system.delete_dir(inner)
-        self.path = path
-        return self.spark.read.schema(df.schema).parquet(path)
-
-
-def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """File system and inner path of a shared folder given as a URI or a plain path."""
-    if "://" not in path and not path.startswith("file:"):
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(path)
