@@ -98,7 +98,7 @@ def test_frequent_sets_match_brute_force(spark):
     day, k, support = "2016-03-26", 100, 0.01
     sets = Q.app_frequent_itemsets(spark, base, day, k, support)
     got = {tuple(r.items): r.freq for r in sets.collect()}
-    sql = f"""with {Q._CLEAN_CTE}, {Q._TOP_CTE.format(day=day, k=k)},
+    sql = f"""with {Q.CLEAN_INSTALLS_CTE}, {Q._TOP_CTE.format(day=day, k=k)},
       b as (select uid, app from p), nb as (select count(distinct uid) as n from b),
       s1 as (select app as a, count(*) as f from b group by app),
       s2 as (select x.app as a, y.app as c, count(*) as f from b x join b y
