@@ -1,4 +1,4 @@
-"""Scores that cut rows into equal shares by the rank of a value, without sorting in one task."""
+"""Ranks of values without sorting in one task: scores that cut rows into equal shares, and numbers."""
 
 from __future__ import annotations
 
@@ -39,3 +39,22 @@ def share_score(df: DataFrame, column: str, shares: int = 5) -> Column:
     for r in sorted(bounds, key=lambda b: b.score):
         out = F.when(F.col(column) >= F.lit(r.least), F.lit(int(r.score))).otherwise(out)
     return out
+
+
+def dense_numbers(df: DataFrame, column: str) -> DataFrame:
+    """(column, number): the distinct values in ascending order, numbered from 0 without gaps.
+
+    Each range of values is numbered on its own and starts where the ranges before it end.
+    The table is stored, so that all its uses see the same numbers.
+    """
+    versions = Versions(df.sparkSession, "numbers")
+    ranges = versions.put(df.select(column).distinct().repartitionByRange(column)
+                          .withColumn("part", F.spark_partition_id()))
+    total, offsets = 0, []
+    for part, size in sorted(tuple(r) for r in ranges.groupBy("part").count().collect()):
+        offsets.append((part, total))
+        total += size
+    before = F.broadcast(df.sparkSession.createDataFrame(offsets, "part int, before int"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(column)) - 1
+    return versions.put(ranges.join(before, "part").select(
+        column, (F.col("before") + place).alias("number")))

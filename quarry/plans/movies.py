@@ -10,7 +10,7 @@ by a large share of viewers does not concentrate in one task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from quarry.operators import evaluate as E
 from quarry.operators import itemcf
 from quarry.operators.linalg import cosine_top_k
+from quarry.operators.ranks import dense_numbers
 from quarry.operators.topk import pinned, top_k, with_member_index
 from quarry.session import checkpoint_dir
 from quarry.sources.sinks import replace_table
@@ -29,6 +30,7 @@ from quarry.sources.tables import read_table
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 ALS_RANK, ALS_ITERATIONS, ALS_REG, ALS_SEED = 50, 10, 0.1, 42
+MOST_ID = 2**31 - 1          # ALS takes 32-bit ids only
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
@@ -213,30 +215,67 @@ def ratings_hash_split(spark: SparkSession, base_dir: str,
 
 @dataclass(frozen=True)
 class RatingModel:
-    """Factors of what ratings add to their mean, and how much of it to believe."""
+    """Factors of what ratings add to their mean, and how much of it to believe.
+
+    Factors are kept under 32-bit ids.  Where viewers or films have larger ids, ``numbers``
+    holds a table (id, number) for that column, and the factors are kept under the numbers.
+    """
 
     factors: ALSModel
     mean: float
     weight: float = 1.0
+    numbers: dict[str, DataFrame] = field(default_factory=dict)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction``, and ``known``: false for a new viewer or film, which gets the mean."""
+        ids = F.struct("user_id", "movie_id").alias("ids")
+        others = [c for c in pairs.columns if c not in ("user_id", "movie_id")]
+        asked = with_numbers(pairs.select("*", ids), self.numbers)
         learned = F.nanvl("prediction", F.lit(0.0))
-        return self.factors.transform(pairs).withColumns({
-            "known": ~F.isnan("prediction"),
-            "prediction": F.lit(self.mean) + F.lit(self.weight) * learned})
+        return self.factors.transform(asked).select(
+            "ids.*", *others, (F.lit(self.mean) + F.lit(self.weight) * learned).alias("prediction"),
+            (~F.isnan("prediction")).alias("known"))
+
+    def with_ids(self, rows: DataFrame, column: str) -> DataFrame:
+        """Rows of the fitted factors with the viewers' or films' own ids in ``column``."""
+        if column not in self.numbers:
+            return rows.withColumn(column, F.col(column).cast("long"))
+        own = self.numbers[column].withColumnRenamed(column, "own_id")
+        return (rows.join(own, F.col(column) == F.col("number"))
+                .withColumn(column, F.col("own_id")).drop("own_id", "number"))
+
+    def film_factors(self) -> DataFrame:
+        """(id, features) of every film."""
+        factors = self.factors.itemFactors.withColumnRenamed("id", "movie_id")
+        return self.with_ids(factors, "movie_id").withColumnRenamed("movie_id", "id")
 
     def save(self, path: str) -> None:
         """Save the model, replacing an earlier one."""
         self.factors.write().overwrite().save(path)
         scale = self.factors.userFactors.sparkSession.createDataFrame(
-            [(self.mean, self.weight)], "mean double, weight double")
+            [(self.mean, self.weight, list(self.numbers))],
+            "mean double, weight double, numbered array<string>")
         scale.write.parquet(f"{path}/scale")
+        for column, table in self.numbers.items():
+            table.write.parquet(f"{path}/numbers_{column}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RatingModel:
         scale = spark.read.parquet(f"{path}/scale").first()
-        return cls(ALSModel.load(path), scale["mean"], scale["weight"])
+        return cls(ALSModel.load(path), scale["mean"], scale["weight"],
+                   {c: spark.read.parquet(f"{path}/numbers_{c}") for c in scale["numbered"]})
+
+
+def with_numbers(pairs: DataFrame, numbers: dict[str, DataFrame]) -> DataFrame:
+    """Pairs with 32-bit ids: numbered ones by their table; -1 stands for an unknown id."""
+    for column in ("user_id", "movie_id"):
+        if column in numbers:
+            pairs = (pairs.join(numbers[column], column, "left")
+                     .withColumn(column, F.coalesce("number", F.lit(-1))).drop("number"))
+        else:
+            fits = F.col(column).between(0, MOST_ID)
+            pairs = pairs.withColumn(column, F.when(fits, F.col(column)).otherwise(-1).cast("int"))
+    return pairs
 
 
 def _als_input(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -248,14 +287,19 @@ def fit_factors(ratings: DataFrame) -> RatingModel:
     """Factorise ratings less their mean (rank 50, 10 iterations, regularisation 0.1).
 
     ALS cuts its lineage every few iterations by checkpointing into the
-    session's shared checkpoint folder.
+    session's shared checkpoint folder.  Ids that it cannot take are numbered first.
     """
     checkpoint_dir(ratings.sparkSession)
-    mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
+    columns = ["user_id", "movie_id"]
+    fits = [F.every(F.col(c).between(0, MOST_ID)).alias(c) for c in columns]
+    known = ratings.agg(F.avg("rating").alias("mean"), *fits).first()
+    mean = known["mean"] or 0.0
+    numbers = {c: dense_numbers(ratings, c) for c in columns if known[c] is False}
     als = ALS(rank=ALS_RANK, maxIter=ALS_ITERATIONS, regParam=ALS_REG, seed=ALS_SEED,
               userCol="user_id", itemCol="movie_id", ratingCol="rating",
               coldStartStrategy="nan", checkpointInterval=5)
-    return RatingModel(als.fit(ratings.withColumn("rating", F.col("rating") - F.lit(mean))), mean)
+    centred = ratings.withColumn("rating", F.col("rating") - F.lit(mean))
+    return RatingModel(als.fit(with_numbers(centred, numbers)), mean, numbers=numbers)
 
 
 def fit_ratings(ratings: DataFrame) -> RatingModel:
@@ -271,8 +315,7 @@ def fit_ratings(ratings: DataFrame) -> RatingModel:
     learned, left = F.col("prediction") - F.lit(trial.mean), F.col("rating") - F.lit(trial.mean)
     shared, own = trial.predict(check).agg(F.sum(learned * left), F.sum(learned * learned)).first()
     weight = min(1.0, max(0.0, shared / own)) if own else 0.0
-    model = fit_factors(ratings)
-    return RatingModel(model.factors, model.mean, weight)
+    return replace(fit_factors(ratings), weight=weight)
 
 
 def als_top_films(spark: SparkSession, base_dir: str, model: RatingModel, n: int = 10) -> DataFrame:

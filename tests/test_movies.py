@@ -134,3 +134,24 @@ def test_factorisation_beats_the_mean_where_ratings_have_structure(spark):
             for u in range(80) for m in range(60) if rng.random() < 0.5]
     r = Q.holdout_error(spark.createDataFrame(rows, "user_id long, movie_id long, rating double")).first()
     assert r.rmse < 0.5 * r.baseline_rmse and r.scored == r.test_pairs
+
+
+def test_factorisation_takes_ids_beyond_32_bits(spark, tmp_out):
+    # Made-up ratings: viewers and films lean one of two ways; all ids are large.
+    rng = np.random.default_rng(8)
+    far, lean = 1 << 40, [-1, 1]
+    rows = [(far + 1000 * u, far + m, int(3 + 2 * lean[u % 2] * lean[m % 2]), "1998-01-01")
+            for u in range(40) for m in range(30) if rng.random() < 0.6]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, day string")
+    ratings.select("user_id", "movie_id", "rating", F.to_timestamp("day").alias("rated_at")).write.parquet(
+        f"{tmp_out}/ratings.parquet")
+    spark.createDataFrame([(far + m, f"Film {m}", "0|1") for m in range(30)],
+                          "movie_id long, title string, genre_flags string").selectExpr(
+        "movie_id", "title", "string(null) as release_date", "string(null) as video_release_date",
+        "'' as imdb_url", "genre_flags").write.parquet(f"{tmp_out}/movies.parquet")
+    Q.fit_ratings(Q._als_input(spark, tmp_out)).save(f"{tmp_out}/model")
+    model = Q.RatingModel.load(spark, f"{tmp_out}/model")
+    asked = spark.createDataFrame([(far, far), (5, far)], "user_id long, movie_id long")
+    assert {(r.user_id, r.known) for r in model.predict(asked).collect()} == {(far, True), (5, False)}
+    error = Q.als_holdout_error(spark, tmp_out).first()
+    assert error.rmse < error.baseline_rmse and error.scored == error.test_pairs
