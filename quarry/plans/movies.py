@@ -323,12 +323,11 @@ def als_top_films(spark: SparkSession, base_dir: str, model: RatingModel, n: int
     recs = model.factors.recommendForAllUsers(n)
     flat = recs.select("user_id", F.posexplode("recommendations").alias("pos", "r")).select(
         "user_id", (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("r.movie_id").cast("long").alias("movie_id"),
+        F.col("r.movie_id").alias("movie_id"),
         (F.lit(model.mean) + F.lit(model.weight) * F.col("r.rating")).alias("predicted"))
     titles = read_table(spark, base_dir, "movies").select("movie_id", "title")
-    return (flat.join(titles, "movie_id", "left")
-            .select(F.col("user_id").cast("long").alias("user_id"), "rank", "movie_id", "title",
-                    "predicted"))
+    return (model.with_ids(model.with_ids(flat, "movie_id"), "user_id").join(titles, "movie_id", "left")
+            .select("user_id", "rank", "movie_id", "title", "predicted"))
 
 
 def als_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:

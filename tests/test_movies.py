@@ -151,6 +151,10 @@ def test_factorisation_takes_ids_beyond_32_bits(spark, tmp_out):
         "'' as imdb_url", "genre_flags").write.parquet(f"{tmp_out}/movies.parquet")
     Q.fit_ratings(Q._als_input(spark, tmp_out)).save(f"{tmp_out}/model")
     model = Q.RatingModel.load(spark, f"{tmp_out}/model")
+    recs = Q.als_top_films(spark, tmp_out, model).collect()
+    assert {r.user_id for r in recs} == {r[0] for r in rows} and len(recs) == 400
+    assert all(r.title == f"Film {r.movie_id - far}" for r in recs)
+    assert all((r.user_id - far) // 1000 % 2 == r.movie_id % 2 for r in recs)
     asked = spark.createDataFrame([(far, far), (5, far)], "user_id long, movie_id long")
     assert {(r.user_id, r.known) for r in model.predict(asked).collect()} == {(far, True), (5, False)}
     error = Q.als_holdout_error(spark, tmp_out).first()
