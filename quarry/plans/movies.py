@@ -372,7 +372,7 @@ def film_neighbours(item_factors: DataFrame, n: int = 10) -> DataFrame:
 
 def als_movie_neighbours(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """For each film, the n films with the most similar learned factors."""
-    return film_neighbours(fit_factors(_als_input(spark, base_dir)).factors.itemFactors, n)
+    return film_neighbours(fit_factors(_als_input(spark, base_dir)).film_factors(), n)
 
 
 def als_map_at_k(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
