@@ -155,6 +155,9 @@ def test_factorisation_takes_ids_beyond_32_bits(spark, tmp_out):
     assert {r.user_id for r in recs} == {r[0] for r in rows} and len(recs) == 400
     assert all(r.title == f"Film {r.movie_id - far}" for r in recs)
     assert all((r.user_id - far) // 1000 % 2 == r.movie_id % 2 for r in recs)
+    apk = Q.als_map_at_k(spark, tmp_out).collect()
+    assert {r.user_id for r in apk} == {r[0] for r in rows} | {None}
+    assert all(0.0 < r.apk <= 1.0 for r in apk)
     near = Q.film_neighbours(model.film_factors()).where("rank = 1").collect()
     assert len(near) == 30 and all(r.movie_id % 2 == r.neighbour_id % 2 for r in near)
     asked = spark.createDataFrame([(far, far), (5, far)], "user_id long, movie_id long")
