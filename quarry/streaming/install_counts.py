@@ -47,9 +47,11 @@ def _process_batch(out_dir: str, merge_after: int):
     result_dir = os.path.join(out_dir, "result")
     quarantine_dir = os.path.join(out_dir, "quarantine")
 
+    def folder(merged: int, batch_id: int) -> str:
+        return os.path.join(rows_dir, f"merged={merged}", f"batch_id={batch_id}")
+
     def store(rows: DataFrame, merged: int, batch_id: int) -> None:
-        (rows.write.mode("overwrite").partitionBy("install_day")
-         .parquet(os.path.join(rows_dir, f"merged={merged}", f"batch_id={batch_id}")))
+        rows.write.mode("overwrite").partitionBy("install_day").parquet(folder(merged, batch_id))
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -57,9 +59,10 @@ def _process_batch(out_dir: str, merge_after: int):
             os.path.join(quarantine_dir, f"batch_id={batch_id}"))
         fresh = clean_installs(batch)
         store(fresh, 0, batch_id)
-        # At most the days that arrive together, not the data size.
-        days = [r.install_day for r in fresh.select("install_day").distinct().collect()]
         batch.unpersist()
+        # Reads folder names only: at most the days that arrive together, not the data size.
+        arrived = batch.sparkSession.read.schema(fresh.schema).parquet(folder(0, batch_id))
+        days = [r.install_day for r in arrived.select("install_day").distinct().collect()]
         if not days:
             return
 
