@@ -101,20 +101,20 @@ def _utc_day(ts: str) -> Column:
 def tag_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user tag with only those install features that were known before the tagged day.
 
-    An install is known from the day after both its own day and its arrival.  It counts for
-    the seven days after its own day, so it meets its tags by an equal day: no user's
-    installs are paired with all of the user's tags.
+    An install is known from the day after both its own day and its arrival, and counts for
+    the seven days after its own day.  It meets its user's tagged days as one array, of which
+    at most seven are left: no user's installs are paired with all of the user's tags, and
+    days without a tag are never counted.
     """
     day = iso_day("dt")
     tags = (read_table(spark, base_dir, "user_tags").where(F.col("score").isNotNull() & day.isNotNull())
             .groupBy("uid", day.alias("day")).agg(F.max("score").alias("score")))
-    known = (installs(spark, base_dir).join(tags.select("uid").distinct(), "uid", "left_semi")
-             .withColumn("known", F.date_add(F.greatest("install_day", _utc_day("ingest_ts")), 1))
-             .groupBy("uid", "install_day", "known", "app").agg(F.count(F.lit(1)).alias("n")))
-    last_use = F.date_add("install_day", 7)
-    recent = (known.where(F.col("known") <= last_use)
-              .select("uid", "app", "n", F.explode(F.sequence("known", last_use)).alias("day"))
-              .groupBy("uid", "day", "app").agg(F.sum("n").alias("n"))
+    tagged = tags.groupBy("uid").agg(F.collect_list("day").alias("days"))
+    known = installs(spark, base_dir).join(tagged, "uid").withColumn(
+        "known", F.date_add(F.greatest("install_day", _utc_day("ingest_ts")), 1))
+    in_use = F.filter("days", lambda d: d.between(F.col("known"), F.date_add("install_day", 7)))
+    recent = (known.select("uid", "app", F.explode(in_use).alias("day"))
+              .groupBy("uid", "day", "app").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("uid", "day").agg(F.sum("n").alias("installs_7d"),
                                          F.count(F.lit(1)).alias("apps_7d")))
     # Both kinds of rows are one per user and day, so a user's window stays short.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 import pytest
@@ -60,3 +61,18 @@ def test_return_prediction_with_one_outcome_or_no_users(spark):
     assert got == {"a": (0.0, False), "b": (0.0, False)}
     late = events.where("uid = 'b'")
     assert [r.return_probability for r in U.predict_returns(late)[0].collect()] == [None]
+
+
+def test_tags_meet_late_installs_only_once_known(spark, tmp_out):
+    # Made-up installs of one user, one of them four days late, and tags on many days.
+    at = "2016-03-%02d 05:00:00"
+    spark.createDataFrame([("2016-03-01", "a", "x", at % 1), ("2016-03-02", "a", "y", at % 6)],
+                          "upload_date string, uid string, app string, ts string").select(
+        "upload_date", "uid", "app", F.to_timestamp("ts").alias("ingest_ts")).write.parquet(
+        f"{tmp_out}/install_log.parquet")
+    spark.createDataFrame([("a", f"2016-03-{d:02d}", 1.0) for d in range(1, 12)],
+                          "uid string, dt string, score double").write.parquet(f"{tmp_out}/user_tags.parquet")
+    got = {r.day.day: (r.installs_7d, r.apps_7d, r.last_install_day and r.last_install_day.day)
+           for r in U.tag_training_set(spark, tmp_out).collect()}
+    assert got == {1: (0, 0, None), **{d: (1, 1, 1) for d in range(2, 7)}, 7: (2, 2, 2), 8: (2, 2, 2),
+                   9: (1, 1, 2), 10: (0, 0, 2), 11: (0, 0, 2)}
