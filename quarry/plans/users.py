@@ -133,28 +133,43 @@ LEARN_FROM, PREDICT_FROM = date(2016, 3, 17), date(2016, 3, 24)
 RETURN_FEATURES = ["log_installs", "log_apps", "log_active_days", "log_recent", "idle_days", "known_days"]
 
 
-def users_before(events: DataFrame, cut_off: date) -> DataFrame:
-    """Users with an install before the cut-off day: features from that time, and ``returned``.
+def users_before_each(events: DataFrame, *cut_offs: date) -> list[DataFrame]:
+    """For each cut-off day, its users: those with an install before it.
 
-    ``returned`` tells whether the user installs again within the seven days from the cut-off.
-    Users are counted by day and app first, which a very active user's rows come down to.
+    Users have features from that time and ``returned``: whether they install again within
+    the seven days from the cut-off.  One pass over the installs serves all cut-offs: it counts
+    them by a user's days and by a user's apps.  The result, a row per user, is stored.
     """
-    day, cut = F.col("install_day"), F.lit(cut_off)
-    before = day < cut
-    daily = events.where(day < F.lit(cut_off + timedelta(days=7))).groupBy("uid", "install_day", "app").agg(
-        F.count(F.lit(1)).alias("n"))
+    day = F.col("install_day")
+    events = events.where(day < F.lit(max(cut_offs) + timedelta(days=7)))
+    by_app = F.grouping("install_day") == 1
+    counts = events.groupingSets([["uid", "install_day"], ["uid", "app"]], "uid", "install_day", "app").agg(
+        F.count(F.lit(1)).alias("n"), F.when(by_app, F.min("install_day")).alias("first_use"))
 
     def log_of(c: Column) -> Column:
         return F.log1p(F.coalesce(c, F.lit(0)).cast("double"))
 
-    return daily.groupBy("uid").agg(
-        log_of(F.sum(F.when(before, F.col("n")))).alias("log_installs"),
-        log_of(F.size(F.collect_set(F.when(before, F.xxhash64("app"))))).alias("log_apps"),
-        log_of(F.size(F.collect_set(F.when(before, day)))).alias("log_active_days"),
-        log_of(F.sum(F.when(before & (day >= F.date_sub(cut, 7)), F.col("n")))).alias("log_recent"),
-        F.datediff(cut, F.max(F.when(before, day))).cast("double").alias("idle_days"),
-        F.datediff(cut, F.min(F.when(before, day))).cast("double").alias("known_days"),
-        F.max(~before).alias("returned")).where("known_days is not null")
+    def user_at(cut_off: date) -> Column:
+        cut = F.lit(cut_off)
+        before = day < cut
+        return F.struct(
+            log_of(F.sum(F.when(before, F.col("n")))).alias("log_installs"),
+            log_of(F.count_if(F.col("first_use") < cut)).alias("log_apps"),
+            log_of(F.count_if(before)).alias("log_active_days"),
+            log_of(F.sum(F.when(before & (day >= F.date_sub(cut, 7)), F.col("n")))).alias("log_recent"),
+            F.datediff(cut, F.max(F.when(before, day))).cast("double").alias("idle_days"),
+            F.datediff(cut, F.min(F.when(before, day))).cast("double").alias("known_days"),
+            F.max(~before & (day < F.date_add(cut, 7))).alias("returned"))
+
+    users = Versions(events.sparkSession, "users").put(
+        counts.groupBy("uid").agg(*(user_at(c).alias(f"at_{i}") for i, c in enumerate(cut_offs))))
+    return [users.select("uid", f"at_{i}.*").where("known_days is not null")
+            for i in range(len(cut_offs))]
+
+
+def users_before(events: DataFrame, cut_off: date) -> DataFrame:
+    """The users of one cut-off day."""
+    return users_before_each(events, cut_off)[0]
 
 
 def fit_return_model(users: DataFrame) -> PipelineModel | None:
@@ -172,7 +187,7 @@ def predict_returns(events: DataFrame, learn_from: date = LEARN_FROM, predict_fr
 
     If the first week knows one outcome only, every probability is its share of returns.
     """
-    past, users = users_before(events, learn_from), users_before(events, predict_from)
+    past, users = users_before_each(events, learn_from, predict_from)
     model = fit_return_model(past)
     if model is None:
         share = past.agg(F.avg(F.col("returned").cast("double"))).first()[0]

@@ -63,6 +63,32 @@ def test_return_prediction_with_one_outcome_or_no_users(spark):
     assert [r.return_probability for r in U.predict_returns(late)[0].collect()] == [None]
 
 
+def test_learning_and_predicting_take_one_pass_over_the_installs(spark):
+    rows = [(f"u{i % 40}", date(2016, 3, 1 + (i * 7) % 30), f"app{i % 3}") for i in range(400)]
+    passed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+    schema = "uid string, install_day date, app string"
+    events = spark.createDataFrame(rows, schema).mapInArrow(count, schema)
+    assert len(U.predict_returns(events)[0].collect()) == 40
+    assert passed.value == len(rows)
+
+
+def test_features_of_a_user(spark):
+    schema = "uid string, install_day date, app string"
+    events = spark.createDataFrame([("a", date(2016, 3, d), app) for d, app in (
+        (1, "x"), (1, "x"), (1, "y"), (12, "x"), (18, "z"), (24, "w"))], schema)
+    got = [[round(r.asDict()[c], 6) for c in U.RETURN_FEATURES] + [r.returned]
+           for day in (date(2016, 3, 17), date(2016, 3, 25))
+           for r in U.users_before(events, day).collect()]
+    logs = [[math.log1p(n) for n in ns] for ns in ((4, 2, 2, 1), (6, 4, 4, 2))]
+    assert got == [[*(round(x, 6) for x in logs[0]), 5.0, 16.0, True],
+                   [*(round(x, 6) for x in logs[1]), 1.0, 24.0, False]]
+
+
 def test_tags_meet_late_installs_only_once_known(spark, tmp_out):
     # Made-up installs of one user, one of them four days late, and tags on many days.
     at = "2016-03-%02d 05:00:00"
