@@ -35,6 +35,7 @@ REGION_SHINGLES = 4_000_000      # a task joins regions up to this size at once
 COMMON_SHARE = 1 / 2000          # a shingle in more documents than this is common
 HELD_SHINGLES = 1 << 19
 SIGNATURES_AT_ONCE = 1 << 18
+PASSES = 2                       # passes over the texts in search of equal signatures
 FILTER_BITS = 1 << 26
 LEVELS = 16
 PIVOTS = 8
@@ -151,9 +152,11 @@ def _signed(nodes: list[int], signatures: Iterable[np.ndarray]) -> Iterator[pa.R
     pair = pair[:, pair[0] != pair[1]]
     # The others get a signature that they share with their speaker only.
     pair_sign = mix(mix(pair[0].view(np.uint64)) + pair[1].view(np.uint64)).view(np.int64)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate([sign[first], pair_sign, pair_sign])),
-         pa.array(np.concatenate([node[first], pair[0], pair[1]]))], names=["sign", "node"])
+    sign = np.concatenate([sign[first], pair_sign, pair_sign])
+    node = np.concatenate([node[first], pair[0], pair[1]])
+    order = np.argsort(node, kind="stable")     # rows of one node in a row take less disk
+    yield pa.RecordBatch.from_arrays([pa.array(sign[order]), pa.array(node[order])],
+                                     names=["sign", "node"])
 
 
 def _chained(signed: DataFrame) -> DataFrame:
@@ -217,21 +220,30 @@ def common_shingles(documents: DataFrame, size: int) -> np.ndarray:
 
 
 def block_links(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) between hashes of sets that share the contents of a part."""
+    """Links (a, b) between hashes of sets that share the contents of a part.
+
+    Signatures take more disk than the texts.  Each pass over the texts looks for equal ones in
+    its own share of all signatures and frees them before the next pass begins.
+    """
     common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, size))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, signs = {}, 0
-            for _, shingles in _shingle_sets(batch.column(0), size):
-                if len(shingles) and (key := set_key(shingles)) not in found:
-                    found[key] = part_signatures(shingles, percent, common=common.value)
-                    signs += len(found[key])
-                if signs > SIGNATURES_AT_ONCE:
-                    yield from _signed(list(found), found.values())
-                    found, signs = {}, 0
-            yield from _signed(list(found), found.values())
-    return _chained(documents.select("text").mapInArrow(run, "sign long, node long"))
+    def links(turn: int) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found, signs = {}, 0
+                for _, shingles in _shingle_sets(batch.column(0), size):
+                    if len(shingles) and (key := set_key(shingles)) not in found:
+                        own = part_signatures(shingles, percent, common=common.value)
+                        own = own[own % np.uint64(PASSES) == turn]
+                        if len(own):
+                            found[key] = own
+                            signs += len(own)
+                    if signs > SIGNATURES_AT_ONCE:
+                        yield from _signed(list(found), found.values())
+                        found, signs = {}, 0
+                yield from _signed(list(found), found.values())
+        return stored(_chained(documents.select("text").mapInArrow(run, "sign long, node long")), "pass")
+    return reduce(DataFrame.union, [links(turn) for turn in range(PASSES)])
 
 
 def split_blocks(members: DataFrame, percent: int, turn: int) -> DataFrame:

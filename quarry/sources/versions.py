@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import scratch_path
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """File system and inner path of a shared folder given as a URI or a plain path."""
@@ -15,6 +17,24 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Write a table as Parquet and free the disk that its shuffles took.
+
+    Spark keeps shuffle files until the driver's garbage collector finds that their plan is gone.
+    In a job of many steps they would pile up to several times the input.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, None)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            conf.unset(SHUFFLE_CLEANUP)
+        else:
+            conf.set(SHUFFLE_CLEANUP, before)
+
+
 class Versions:
     """A table that each round of a loop writes anew.
 
@@ -27,7 +47,7 @@ class Versions:
 
     def put(self, df: DataFrame) -> DataFrame:
         path = scratch_path(self.spark, self.name)
-        df.write.parquet(path)
+        write_once(df, path)
         self.drop()
         self.path = path
         return self.spark.read.schema(df.schema).parquet(path)
