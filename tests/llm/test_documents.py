@@ -230,6 +230,32 @@ def test_language_model_knows_each_previous_word(spark):
     assert sum(r.score for r in out) / sum(r.n_tokens for r in out) > -1
 
 
+def test_language_model_sums_do_not_depend_on_what_is_common(spark, monkeypatch):
+    """Word and pair sums are exact, whether tasks hold nearly all words and pairs or only a few."""
+    rnd = random.Random(4)
+    rows = [(i, " ".join(f"W{int(rnd.paretovariate(0.7)) % 400}" for _ in range(rnd.randint(0, 60))))
+            for i in range(200)] + [(7, "W1 w1 new"), (900, None), (None, "w1 W2")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    tokens = [[*WORDS.findall((t or "").lower()), None] for _, t in rows]
+    seen = Counter(w for (i, _), ws in zip(rows, tokens, strict=True) if not pitmanyor.held_out(i) for w in ws)
+    total, size = sum(seen.values()), len(seen)
+    plain = sorted((i or -1, len(ws), sum(w in seen for w in ws), total,
+                    round(sum(math.log10((seen[w] + 0.5) / (total + 0.5 * (size + 1))) for w in ws), 6))
+                   for (i, _), ws in zip(rows, tokens, strict=True))
+    # Seen in training once and not shared with another text: such pairs of common words are not stored.
+    words = np.sort(pitmanyor.count_words(df).toArrow()["word"].to_numpy().view(np.uint64))
+    assert pitmanyor.count_pairs(df, words)[0].where("n = 1 and out = 0").count() == 0
+    scores = []
+    for words, pairs in ((1 << 17, 1 << 17), (20, 5)):
+        monkeypatch.setattr(pitmanyor, "COMMON_WORDS", words)
+        monkeypatch.setattr(pitmanyor, "COMMON_PAIRS", pairs)
+        got = sorted(pitmanyor.score(df).collect(), key=lambda r: (r.doc_id or -1, r.n_tokens))
+        assert [(r.doc_id or -1, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6))
+                for r in got] == plain
+        scores.append([r.score for r in got])
+    assert scores[0] == pytest.approx(scores[1], abs=1e-8)
+
+
 def test_large_blocks_are_cut_into_regions(spark):
     """A third of the rows vary one text, others share half of it, thousands have nothing in common."""
     rnd = random.Random(9)
