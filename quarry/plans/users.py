@@ -102,31 +102,33 @@ def tag_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user tag with only those install features that were known before the tagged day.
 
     An install is known from the day after both its own day and its arrival, and counts for
-    the seven days after its own day.  It meets its user's tagged days as one array, of which
-    at most seven are left: no user's installs are paired with all of the user's tags, and
-    days without a tag are never counted.
+    the seven days after its own day.  It meets its user's tagged days as one array and goes on
+    to those it counts for, or without its app to the next one: no user's installs are paired
+    with all of the user's tags, and one join serves the counts and the last install day.
     """
     day = iso_day("dt")
     tags = (read_table(spark, base_dir, "user_tags").where(F.col("score").isNotNull() & day.isNotNull())
             .groupBy("uid", day.alias("day")).agg(F.max("score").alias("score")))
     tagged = tags.groupBy("uid").agg(F.collect_list("day").alias("days"))
-    known = installs(spark, base_dir).join(tagged, "uid").withColumn(
-        "known", F.date_add(F.greatest("install_day", _utc_day("ingest_ts")), 1))
-    in_use = F.filter("days", lambda d: d.between(F.col("known"), F.date_add("install_day", 7)))
-    recent = (known.select("uid", "app", F.explode(in_use).alias("day"))
-              .groupBy("uid", "day", "app").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("uid", "day").agg(F.sum("n").alias("installs_7d"),
-                                         F.count(F.lit(1)).alias("apps_7d")))
-    # Both kinds of rows are one per user and day, so a user's window stays short.
-    latest = known.groupBy("uid", F.col("known").alias("day")).agg(F.max("install_day").alias("latest"))
-    so_far = Window.partitionBy("uid").orderBy("day").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    dated = (tags.unionByName(latest, allowMissingColumns=True)
-             .withColumn("last_install_day", F.max("latest").over(so_far)).where("score is not null"))
-    return dated.join(recent, ["uid", "day"], "left").select(
+    known = installs(spark, base_dir).select(
+        "uid", "app", "install_day",
+        F.date_add(F.greatest("install_day", _utc_day("ingest_ts")), 1).alias("known"))
+    last_use = F.date_add("install_day", 7)
+    in_use = F.filter("days", lambda d: d.between(F.col("known"), last_use))
+    next_day = F.array_min(F.filter("days", lambda d: d >= F.col("known")))
+    met = (known.join(tagged, "uid")
+           .select("uid", "app", "install_day", F.explode(F.array_union(in_use, F.array(next_day))).alias("day"))
+           .where("day is not null")
+           .withColumn("app", F.when(F.col("day") <= last_use, F.col("app")))
+           .groupBy("uid", "day", "app").agg(F.count("app").alias("n"), F.max("install_day").alias("latest"))
+           .groupBy("uid", "day").agg(F.sum("n").alias("installs_7d"), F.count("app").alias("apps_7d"),
+                                      F.max("latest").alias("latest")))
+    so_far = Window.partitionBy("uid").orderBy("day")
+    return tags.join(met, ["uid", "day"], "left").select(
         "uid", "day", "score", (F.col("score") > 0.5).cast("int").alias("label"),
         F.coalesce("installs_7d", F.lit(0)).alias("installs_7d"),
-        F.coalesce("apps_7d", F.lit(0)).alias("apps_7d"), "last_install_day")
+        F.coalesce("apps_7d", F.lit(0)).alias("apps_7d"),
+        F.max("latest").over(so_far).alias("last_install_day"))
 
 
 LEARN_FROM, PREDICT_FROM = date(2016, 3, 17), date(2016, 3, 24)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -102,3 +102,27 @@ def test_tags_meet_late_installs_only_once_known(spark, tmp_out):
            for r in U.tag_training_set(spark, tmp_out).collect()}
     assert got == {1: (0, 0, None), **{d: (1, 1, 1) for d in range(2, 7)}, 7: (2, 2, 2), 8: (2, 2, 2),
                    9: (1, 1, 2), 10: (0, 0, 2), 11: (0, 0, 2)}
+
+
+def test_training_rows_take_one_pass_over_the_installs(spark, monkeypatch, tmp_out):
+    # Made-up installs: a user whose tag comes weeks later, one without a name, one without tags.
+    rows = [("a", date(2016, 3, 1), "x", datetime(2016, 3, 1, 5)), ("a", date(2016, 3, 2), "x", None),
+            ("a", date(2016, 3, 2), "y", datetime(2016, 3, 2, 5)), (None, date(2016, 3, 1), "x", None),
+            ("c", date(2016, 3, 1), "x", datetime(2016, 3, 1, 5))]
+    schema = "uid string, install_day date, app string, ingest_ts timestamp"
+    passed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+    events = spark.createDataFrame(rows, schema).mapInArrow(count, schema)
+    monkeypatch.setattr(U, "installs", lambda *_: events)
+    spark.createDataFrame(
+        [("a", "2016-03-04", 0.2), ("a", "2016-03-04", 0.7), ("a", "2016-03-25", 0.1), ("a", None, 1.0),
+         ("b", "2016-03-04", -1.0), ("b", "2016-03-05", None), (None, "2016-03-04", 0.5)],
+        "uid string, dt string, score double").write.parquet(f"{tmp_out}/user_tags.parquet")
+    got = {(r.uid, r.day.day): tuple(r)[2:] for r in U.tag_training_set(spark, tmp_out).collect()}
+    assert got == {("a", 4): (0.7, 1, 3, 2, date(2016, 3, 2)), ("a", 25): (0.1, 0, 0, 0, date(2016, 3, 2)),
+                   ("b", 4): (-1.0, 0, 0, 0, None), (None, 4): (0.5, 0, 0, 0, None)}
+    assert passed.value == len(rows)
