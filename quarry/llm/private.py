op6_private_spans: search texts for personal data in fewer and cheaper passes

Symptom: Finding private spans took 1,057 CPU seconds a GB, nearly all of it in regular expressions.
Evidence: Timed one by one over 168 million characters, e-mail addresses took 7.8 s though most texts have no @, numbers 5.5 s, street addresses 4.8 s and IP addresses 3.7 s; a plain search for a fixed sign took 0.3 s. Texts with a match were searched three times for each kind.
Fix: Kinds that always hold a certain sign (@, + or :) are looked for only in texts that have it; three patterns test the first character before anything else; the test for a match and the search for all matches became one.
Effect: at 0.6 GB of input CPU 756 -> 512 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6114 -> 4020 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 85 -> 52 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 302 -> 247 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -23,26 +23,30 @@ from quarry.llm.votes import posteriors
 
 # The kinds in their output order.  Possessive repeats and the look-behinds keep the
 # search linear on long runs; \G lets a match begin right after the last one.
+# A look-ahead for the first character rules out most places before anything else is tested.
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "ip": r"(?=[0-9])(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Most candidates test their first character before what precedes it, which rules out most places.
+# Candidates, too, test their first character before what precedes it.
 FOUND = "\x01"      # stands for each character of a span that is already found
 CANDIDATES = {
     "secret": r"(?<![A-Za-z0-9+/_\x01-])[A-Za-z0-9+/_-]{16,}+(?!\x01)",
-    "number": r"(?<![0-9.,/\x01-])\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,18}+(?![0-9\x01])",
+    "number": r"(?=[(0-9])(?<![0-9.,/\x01-])\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,18}+(?![0-9\x01])",
     "iban": r"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "address": r"[0-9](?<![0-9.,][0-9])[0-9]{0,4}\x20(?:[A-Z][a-z]{1,20}\x20){1,3}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln"
+    "address": r"(?=[0-9A-Z])(?:"
+               r"[0-9](?<![0-9.,][0-9])[0-9]{0,4}\x20(?:[A-Z][a-z]{1,20}\x20){1,3}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln"
                r"|Drive|Boulevard|Blvd|Court|Square)\b|[A-Z](?<![A-Za-z][A-Z])[a-z\u00DF-\u00FF]{2,30}(?:stra\u00DFe|strasse"
-               r"|str\.|gasse|allee)\x20[0-9]{1,4}\b",
+               r"|str\.|gasse|allee)\x20[0-9]{1,4}\b)",
     "birth": r"[0-9](?<![0-9./-][0-9])(?:[0-9]?[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2}"
              r"|(?:(?<=1)9|(?<=2)0)[0-9]{2}-[0-9]{2}-[0-9]{2})(?![0-9/-])",
     "device": r"[0-9A-Fa-f](?<![0-9A-Fa-f:][0-9A-Fa-f])[0-9A-Fa-f]{0,3}:(?:[0-9A-Fa-f]{1,4}:){4,6}"
               r"[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])",
 }
+# A sign that every span of the kind has: texts without it need no search.
+SIGNS = {"email": "@", "phone": "+", "device": ":"}
 CLUES = {
     "secret": "token|secret|passw|pwd|api.?key|access.?key|credential|bearer|auth",
     "number": "card|visa|account|iban|konto|compte|cuenta|phone|tel|call|mobile|fax|ssn",
@@ -93,9 +97,7 @@ def find_spans(text: Column, kind: str, pattern: str) -> Column:
 
     Matches and the gaps between them take turns, so lengths give the places.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    pieces = once(matches, lambda m: F.arrays_zip(m.alias("m"), F.slice(gaps, 1, F.size(m)).alias("g")))
+    none = F.array().cast(f"array<{_SPAN}>")
 
     def step(at: Column, piece: Column) -> tuple[Column, Column]:
         start = at + F.length(piece["g"])
@@ -104,8 +106,13 @@ def find_spans(text: Column, kind: str, pattern: str) -> Column:
             F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
             piece["m"].alias("text"), F.right(piece["g"], F.lit(24)).alias("before")))
 
-    return F.when(text.rlike(pattern), running(pieces, step, _SPAN)).otherwise(
-        F.array().cast(f"array<{_SPAN}>"))
+    def placed(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
+        pieces = F.arrays_zip(matches.alias("m"), gaps.alias("g"))
+        return F.when(F.size(matches) > 0, running(pieces, step, _SPAN)).otherwise(none)
+
+    spans = once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
+    return F.when(text.contains(SIGNS[kind]), spans).otherwise(none) if kind in SIGNS else spans
 
 
 def _follows_rules(span: Column) -> Column:

@@ -87,3 +87,32 @@ def test_overlapping_spans_and_empty_tables(spark):
     spanned = private.with_spans(df)
     assert spanned.select(private.redact(spanned["text"], spanned["private_spans"])).first()[0].count("[") == 1
     assert private.span_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_candidates_equal_plain_search(spark):
+    rules = {
+        "secret": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}",
+        "number": r"(?<![0-9.,/-])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}+(?![0-9])",
+        "address": r"(?<![0-9.,])[0-9]{1,5} (?:[A-Z][a-z]{1,20} ){1,3}(?:Street|Lane)\b"
+                   r"|(?<![A-Za-z])[A-Z][a-zß]{2,30}(?:straße|gasse) [0-9]{1,4}\b",
+        "device": r"(?<![0-9A-Fa-f:])[0-9A-Fa-f]{1,4}:(?:[0-9A-Fa-f]{1,4}:){4,6}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])",
+    }
+    rnd = random.Random(5)
+    parts = ["(030) 123-4567", "(", ")", "((", "12", "3.", ",", "/", " ", " ", "\n", "-", "9" * 19, "Zx81kQp02LmN47vT",
+             "12 Long Meadow Lane", "Hauptstraße 5", "Lindengasse 12", "A", "b", "00:1B:44:11:3A:B7", ":", "word"]
+    texts = ["", *("".join(rnd.choice(parts) for _ in range(rnd.choice([2, 5, 60]))) for _ in range(400))]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    for r in df.select("text", private.candidate_spans(df["text"]).alias("spans")).collect():
+        for kind, rule in rules.items():
+            got = [(s.start, s.end, s.text, s.before) for s in r.spans if s.kind == kind]
+            ends = [0, *(m.end() for m in re.finditer(rule, r.text))]
+            assert got == [(m.start(), m.end(), m[0], r.text[max(end, m.start() - 24):m.start()])
+                           for m, end in zip(re.finditer(rule, r.text), ends)], (kind, r.text)
+
+
+def test_a_pattern_is_searched_twice_at_most(spark):
+    pattern = private.CANDIDATES["secret"]
+    df = spark.createDataFrame([("word",)], "text string")
+    found = df.select(private.find_spans(df["text"], "secret", pattern).alias("spans"))
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert plan.partition("\n")[0].count(pattern) == 2
