@@ -20,6 +20,8 @@ trusts a merge of its own failed attempt.  Progress lives in the stream's checkp
 from __future__ import annotations
 
 import os
+import re
+from collections import Counter
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +44,15 @@ def raw_install_stream(spark: SparkSession, folder: str,
     return reader.parquet(folder)
 
 
+def _parts(stored: DataFrame) -> set[tuple[int, int, str]]:
+    """Batch, 1 if merged, and day of each folder that holds rows of a stored table.
+
+    The names of its files tell them; a query for these columns would pass over every row.
+    """
+    names = (re.search(r"/merged=(\d)/batch_id=(\d+)/install_day=([^/]+)/", f) for f in stored.inputFiles())
+    return {(int(n[2]), int(n[1]), n[3]) for n in names}
+
+
 def _process_batch(out_dir: str, merge_after: int):
     rows_dir = os.path.join(out_dir, "rows")
     result_dir = os.path.join(out_dir, "result")
@@ -60,32 +71,27 @@ def _process_batch(out_dir: str, merge_after: int):
         fresh = clean_installs(batch)
         store(fresh, 0, batch_id)
         batch.unpersist()
-        # Reads folder names only: at most the days that arrive together, not the data size.
-        arrived = batch.sparkSession.read.schema(fresh.schema).parquet(folder(0, batch_id))
-        days = [r.install_day for r in arrived.select("install_day").distinct().collect()]
+        session = batch.sparkSession
+        days = {day for *_, day in _parts(session.read.schema(fresh.schema).parquet(folder(0, batch_id)))}
         if not days:
             return
 
         kind = StructType([*fresh.schema.fields, StructField("merged", IntegerType()),
                            StructField("batch_id", LongType())])
-        number, merged = F.col("batch_id"), F.col("merged") == 1
-        stored = batch.sparkSession.read.schema(kind).parquet(rows_dir).where(
-            F.col("install_day").isin(days)
-            & ((number < batch_id) | ((number == batch_id) & ~merged)))
-        # Reads folder names only: each day's last merge and the batches since then.
-        state = (stored.groupBy("install_day")
-                 .agg(F.coalesce(F.max(F.when(merged, number)), F.lit(-1)).alias("base"),
-                      F.collect_set(F.when(~merged, number)).alias("batches"))
-                 .select("install_day", "base",
-                         F.size(F.filter("batches", lambda b: b > F.col("base"))).alias("since"))
-                 .collect())
-        base = F.create_map(*chain.from_iterable((F.lit(r.install_day), F.lit(r.base))
-                                                 for r in state))
-        current = stored.where(number >= base[F.col("install_day")]).select(
-            *fresh.columns).distinct()
-        due = [r.install_day for r in state if r.since >= merge_after]
+        number = F.col("batch_id")
+        stored = session.read.schema(kind).option("basePath", rows_dir).parquet(os.path.join(
+            rows_dir, "merged=*", "batch_id=*", f"install_day={{{','.join(sorted(days))}}}"))
+        # Each day's last merge and the number of batches since then.
+        parts = {p for p in _parts(stored) if p[:2] < (batch_id, 1)}
+        base = dict.fromkeys(days, -1) | {day: n for n, merged, day in sorted(parts) if merged}
+        since = Counter(day for n, merged, day in parts if not merged and n > base[day])
+        day_text = F.col("install_day").cast("string")
+        base_of = F.create_map(*map(F.lit, chain.from_iterable(base.items())))
+        current = stored.where((number >= base_of[day_text]) & (
+            (number < batch_id) | (F.col("merged") == 0))).select(*fresh.columns).distinct()
+        due = [day for day in days if since[day] >= merge_after]
         if due:
-            store(current.where(F.col("install_day").isin(due)), 1, batch_id)
+            store(current.where(day_text.isin(due)), 1, batch_id)
         per_day = (current.groupBy("install_day", "app", "uid")
                    .agg(F.count(F.lit(1)).alias("rows"))
                    .groupBy("install_day", "app")

@@ -55,3 +55,22 @@ def test_many_files_in_any_order_lose_no_row(spark):
     got = {(str(r.install_day), r.app): (r.installs, r.users)
            for r in install_counts(spark, out).collect()}
     assert got == {k: (len(v), len(set(v))) for k, v in expected.items()}
+
+
+def test_days_and_merges_are_looked_up_without_reading_rows(spark, monkeypatch):
+    # Made-up install rows; the second batch has no valid row, the later ones lead to merges.
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    land, out, ckpt = (os.path.join(work, x) for x in ("land", "out", "ckpt"))
+    queried = []
+    frame = type(spark.range(1))
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: queried.append(df.columns) or collect(df))
+    for i, day in enumerate(("2016-03-01", "bad", "2016-03-01", "2016-03-01", "2016-03-02")):
+        spark.createDataFrame([(day, f"u{i}", "com.a", _ts("2016-03-03", i)), (day, None, "com.a", None)],
+                              SCHEMA).coalesce(1).write.parquet(f"{land}/b{i}")
+        start_install_counts(raw_install_stream(spark, f"{land}/*"), out, ckpt,
+                             merge_after=2).awaitTermination()
+    assert queried == []
+    assert sorted(os.listdir(f"{out}/rows/merged=1")) == ["batch_id=2"]
+    got = {(str(r.install_day), r.installs, r.users) for r in install_counts(spark, out).collect()}
+    assert got == {("2016-03-01", 4, 3), ("2016-03-02", 2, 1)}
